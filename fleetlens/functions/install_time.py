@@ -14,6 +14,7 @@ runs in whole-stage code generation over the exploded package entries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column
@@ -43,46 +44,50 @@ def _zone_offsets(zone_offsets: dict[str, int] | None) -> Column:
         (F.lit(zone.upper()), F.lit(_offset_text(hours))) for zone, hours in offsets.items()))
 
 
-def _split_last_space(raw: Column) -> tuple[Column, Column]:
-    """(text before the last space, text after it); only meaningful if raw has a space."""
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and use it several times in ``body``.
+
+    Column expressions are trees: a sub-expression referenced twice is
+    evaluated twice, and the field-by-field parse below references its pieces
+    many times over. Binding a piece to a lambda variable (a one-element
+    ``transform``) evaluates it once; on exploded package entries this is an
+    order of magnitude faster than the expanded tree.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _fields(head: Column) -> Column:
+    """The layout's fields as text (month, day, year, hour, minute, second, AM|PM), null if malformed.
+
+    One regular-expression match validates the layout; one split cuts it.
+    """
+    return F.when(head.rlike(DATETIME_PATTERN), F.split(head, "[/: ]+"))
+
+
+def _timestamp(parts: Column, offset: Column | None) -> Column:
+    """The date-time the fields name: at ``offset`` as an instant, or as wall-clock time.
+
+    Null for impossible values (month 13, hour 0 or 13, second 60, 30 February).
+    """
+    def field(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
+
+    month, day, year2, hour12, minute, second = (field(i) for i in range(6))
+    year = F.when(year2 >= 69, year2 + 1900).otherwise(year2 + 2000)
+    hour = (hour12 % 12) + F.when(F.upper(F.try_element_at(parts, F.lit(7))) == "PM", 12).otherwise(0)
+    valid = (parts.isNotNull() & month.between(1, 12) & hour12.between(1, 12)
+             & (minute <= 59) & (second <= 59))
+    if offset is None:
+        made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    else:
+        made = F.try_make_timestamp(year, month, day, hour, minute, second, offset)
+    return F.when(valid, made)
+
+
+def _head(raw: Column) -> Column:
+    """Text before the last space (meaningful only when there is one)."""
     zone = F.substring_index(raw, " ", -1)
-    head = raw.substr(F.lit(1), F.length(raw) - F.length(zone) - F.lit(1))
-    return head, zone
-
-
-class _Fields:
-    """Validated date-time fields read from the text before the zone word."""
-
-    def __init__(self, text: Column):
-        def group(i: int) -> Column:
-            return F.regexp_extract(text, DATETIME_PATTERN, i).try_cast("int")
-
-        two_digit_year = group(3)
-        self.matches = text.rlike(DATETIME_PATTERN)
-        self.year = F.when(two_digit_year >= 69, two_digit_year + 1900).otherwise(two_digit_year + 2000)
-        self.month = group(1)
-        self.day = group(2)
-        hour12 = group(4)
-        self.minute = group(5)
-        self.second = group(6)
-        is_pm = F.upper(F.regexp_extract(text, DATETIME_PATTERN, 7)) == "PM"
-        self.hour = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
-        self.in_range = (
-            self.matches
-            & self.month.between(1, 12)
-            & hour12.between(1, 12)
-            & (self.minute <= 59)
-            & (self.second <= 59)
-        )
-
-    def local(self) -> Column:
-        """Local wall-clock time, null for impossible dates (31 April, 29 February 2017)."""
-        return F.when(self.in_range, F.try_make_timestamp_ntz(
-            self.year, self.month, self.day, self.hour, self.minute, self.second))
-
-    def at_offset(self, offset: Column) -> Column:
-        return F.when(self.in_range, F.try_make_timestamp(
-            self.year, self.month, self.day, self.hour, self.minute, self.second, offset))
+    return raw.substr(F.lit(1), F.length(raw) - F.length(zone) - F.lit(1))
 
 
 def parse_install_time(raw: Column, zone_offsets: dict[str, int] | None = None) -> Column:
@@ -94,20 +99,27 @@ def parse_install_time(raw: Column, zone_offsets: dict[str, int] | None = None)
     impossible date gives ``bad_datetime``. ``utc`` is the local time minus the
     zone's fixed offset.
     """
-    head, zone = _split_last_space(raw)
-    offset = F.try_element_at(_zone_offsets(zone_offsets), F.upper(zone))
-    fields = _Fields(head)
-    utc = fields.at_offset(offset)
-    readable = raw.isNotNull() & (raw != "") & raw.contains(" ")
-    reason = (
-        F.when(~readable, F.lit(None).cast("string"))
-        .when(offset.isNull(), F.lit(REASON_UNKNOWN_ZONE))
-        .when(utc.isNull(), F.lit(REASON_BAD_DATETIME))
-    )
-    return F.struct(
-        F.when(readable & offset.isNotNull(), utc).alias("utc"),
-        reason.alias("reason"),
-    )
+    offsets = _zone_offsets(zone_offsets)
+
+    def from_raw(r: Column) -> Column:
+        readable = r.isNotNull() & (r != "") & r.contains(" ")
+        pieces = F.struct(
+            readable.alias("readable"),
+            F.try_element_at(offsets, F.upper(F.substring_index(r, " ", -1))).alias("offset"),
+            _fields(_head(r)).alias("parts"))
+
+        def from_pieces(p: Column) -> Column:
+            def result(utc: Column) -> Column:
+                reason = (F.when(~p["readable"], F.lit(None).cast("string"))
+                          .when(p["offset"].isNull(), F.lit(REASON_UNKNOWN_ZONE))
+                          .when(utc.isNull(), F.lit(REASON_BAD_DATETIME)))
+                return F.struct(F.when(p["readable"] & p["offset"].isNotNull(), utc).alias("utc"),
+                                reason.alias("reason"))
+            return _let(_timestamp(p["parts"], p["offset"]), result)
+
+        return _let(pieces, from_pieces)
+
+    return _let(raw, from_raw)
 
 
 def install_time_utc(raw: Column, zone_offsets: dict[str, int] | None = None) -> Column:
@@ -127,11 +139,12 @@ def wall_clock_install_time(raw: Column) -> Column:
     dropped unchecked (text without a space fails) and the rest must be a valid
     local date-time. The zone is never applied.
     """
-    head, _ = _split_last_space(raw)
-    local = _Fields(head).local()
-    has_space = raw.contains(" ")
-    wall_clock = F.when((raw != "") & has_space, local)
-    ok = F.when(raw.isNull(), F.lit(None).cast("boolean")) \
-        .when(raw == "", F.lit(True)) \
-        .otherwise(has_space & local.isNotNull())
-    return F.struct(wall_clock.alias("wall_clock"), ok.alias("ok"))
+    def from_raw(r: Column) -> Column:
+        def result(local: Column) -> Column:
+            has_space = r.contains(" ")
+            ok = (F.when(r.isNull(), F.lit(None).cast("boolean")).when(r == "", F.lit(True))
+                  .otherwise(has_space & local.isNotNull()))
+            return F.struct(F.when((r != "") & has_space, local).alias("wall_clock"), ok.alias("ok"))
+        return _let(_fields(_head(r)), lambda parts: _let(_timestamp(parts, None), result))
+
+    return _let(raw, from_raw)

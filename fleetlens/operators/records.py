@@ -24,6 +24,8 @@ from fleetlens.schemas import SERVER_FIELDS
 
 RECORD_ORDER = ["received_at", "source_file", "record_no"]
 ENTRY_ORDER = RECORD_ORDER + ["entry_pos"]
+CURRENT_COLUMNS = ["id", "uuid", "naam", "group", "email", "owner", "sl", "managed",
+                   "pkg_name", "version", "release", "arch", "installtime", "snapshot_date"]
 
 
 def distinct_records(snapshots: DataFrame) -> DataFrame:
@@ -54,9 +56,15 @@ def resolve_day(snapshots: DataFrame, day: str | dt.date | None, earliest: bool
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
 
-def records_of_day(snapshots: DataFrame, day: dt.date) -> DataFrame:
-    """Distinct records of one snapshot date; the date filter reaches the Parquet scan."""
-    return distinct_records(snapshots.where(F.col("snapshot_date") == F.lit(day)))
+def records_of_day(snapshots: DataFrame, day: dt.date, dedup: bool = True) -> DataFrame:
+    """Records of one snapshot date; the date filter reaches the Parquet scan.
+
+    ``dedup=False`` skips removing copies of redelivered files: a consumer that
+    only keeps the last row per key in input order gets the same result from
+    copies (they share their order key), and saves a full shuffle.
+    """
+    day_rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
+    return distinct_records(day_rows) if dedup else day_rows
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -101,7 +109,8 @@ def with_doc_id(entries: DataFrame) -> DataFrame:
         F.col("uuid"), F.col("pkg_name"), F.col("version"), F.col("release"), F.col("arch")))
 
 
-def current_package_rows(records: DataFrame, day: dt.date | None = None) -> DataFrame:
+def current_package_rows(records: DataFrame, day: dt.date | None = None,
+                         columns: Sequence[str] | None = None) -> DataFrame:
     """The current package table after loading a snapshot date.
 
     One row per package document id; for entries sharing an id the last in
@@ -109,16 +118,33 @@ def current_package_rows(records: DataFrame, day: dt.date | None = None) -> Data
     sweep removes other dates). The install time is read leniently (null on
     failure). With ``day`` None, ``records`` may span many dates and the
     result holds each date's table, keyed by ``(snapshot_date, id)``.
+
+    Copies of a record give the same winner, so ``records`` need not be
+    deduplicated. ``columns`` limits the output (and what travels through the
+    shuffle) to the columns a caller needs; ``id`` and ``snapshot_date`` are
+    always kept.
     """
-    keep = [*RECORD_ORDER, *SERVER_FIELDS] + (["snapshot_date"] if day is None else [])
+    wanted = [c for c in (columns or CURRENT_COLUMNS) if c not in ("id", "snapshot_date")]
+    server = [c for c in SERVER_FIELDS if c in wanted]
+    dated = ["snapshot_date"] if day is None else []
+    keep = [*RECORD_ORDER, *{"uuid": None, **dict.fromkeys(server)}, *dated]
     entries = with_doc_id(package_entries(records, keep=keep))
+    entries = entries.select("id", *ENTRY_ORDER, *server, *dated, *[
+        c for c in ("pkg_name", "version", "release", "arch") if c in wanted],
+        *(["installtime_raw"] if "installtime" in wanted else []))
     keys = ["id"] if day is not None else ["snapshot_date", "id"]
     latest = latest_by(entries, keys, ENTRY_ORDER)
-    return latest.select(
-        "id", *SERVER_FIELDS, "pkg_name", "version", "release", "arch",
-        install_time_utc(F.col("installtime_raw")).alias("installtime"),
-        (F.lit(day) if day is not None else F.col("snapshot_date")).alias("snapshot_date"),
-    )
+    out = []
+    for c in CURRENT_COLUMNS:
+        if c == "id":
+            out.append(F.col("id"))
+        elif c == "snapshot_date":
+            out.append((F.lit(day) if day is not None else F.col("snapshot_date")).alias("snapshot_date"))
+        elif c == "installtime" and c in wanted:
+            out.append(install_time_utc(F.col("installtime_raw")).alias("installtime"))
+        elif c in wanted:
+            out.append(F.col(c))
+    return latest.select(*out)
 
 
 def parsed_packages(packages: Column) -> Column:
@@ -146,11 +172,12 @@ def server_documents(records: DataFrame) -> DataFrame:
 def current_servers(records: DataFrame, day: dt.date) -> DataFrame:
     """Current server table after loading one date: one document per uuid.
 
-    The last record of a uuid wins whole; records without a uuid have no id,
-    so each is written as its own document.
+    The last record of a uuid wins whole (copies of a record do not matter);
+    records without a uuid have no id, so each distinct record is written as
+    its own document.
     """
     keyed = winning_records(records)
-    unkeyed = records.where(F.col("uuid").isNull())
+    unkeyed = distinct_records(records.where(F.col("uuid").isNull()))
     docs = server_documents(keyed.unionByName(unkeyed))
     return docs.select(*SERVER_FIELDS, F.col("package_count").cast("int").alias("package_count"),
                        F.lit(day).alias("snapshot_date"), "extra_packages")

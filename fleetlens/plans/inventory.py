@@ -40,27 +40,29 @@ def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fleet_snapshots")
 
 
-def _day_records(spark: SparkSession, base_dir: str, day: Day, earliest: bool = False):
+def _day_records(spark: SparkSession, base_dir: str, day: Day, earliest: bool = False, dedup: bool = True):
     snaps = snapshots(spark, base_dir)
     d = resolve_day(snaps, day, earliest=earliest)
-    return d, records_of_day(snaps, d)
+    return d, records_of_day(snaps, d, dedup=dedup)
 
 
 # ---------------------------------------------------------------- drift
 
-def current_package_table(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
+def current_package_table(spark: SparkSession, base_dir: str, day: Day = None,
+                          columns: list[str] | None = None) -> DataFrame:
     """Current package table after loading snapshot ``day`` (default the newest).
 
     One row per package document id; the last entry in input order supplies
     every column; install times are normalised to UTC (null when unreadable).
+    ``columns`` keeps only what the caller needs.
     """
-    d, records = _day_records(spark, base_dir, day)
-    return current_package_rows(records, d)
+    d, records = _day_records(spark, base_dir, day, dedup=False)
+    return current_package_rows(records, d, columns)
 
 
 def current_version_buckets(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """Version-count buckets of the current package table: what the drift report reads."""
-    return drift_ops.version_buckets(current_package_table(spark, base_dir, day))
+    return drift_ops.version_buckets(current_package_table(spark, base_dir, day, ["pkg_name", "version"]))
 
 
 def package_drift_from_inventory(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
@@ -73,12 +75,12 @@ def package_drift_from_inventory(spark: SparkSession, base_dir: str, day: Day =
 
 def drift_by_group(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """Version drift of each package within each server group."""
-    return drift_ops.drift_by_group(current_package_table(spark, base_dir, day))
+    return drift_ops.drift_by_group(current_package_table(spark, base_dir, day, ["group", "pkg_name", "version"]))
 
 
 def version_spread_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot date and package: current rows, distinct versions and servers."""
-    current = current_package_rows(distinct_records(snapshots(spark, base_dir)))
+    current = current_package_rows(snapshots(spark, base_dir), columns=["uuid", "pkg_name", "version"])
     return (current.where(F.col("pkg_name").isNotNull())
             .groupBy("snapshot_date", F.col("pkg_name").alias("package"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -143,7 +145,7 @@ def canonical_servers(spark: SparkSession, base_dir: str) -> DataFrame:
 def nested_server_inventory(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """Nested server inventory documents: one per uuid with hostname, lifecycle and packages."""
     from fleetlens.functions.keys import host_name
-    _, records = _day_records(spark, base_dir, day)
+    _, records = _day_records(spark, base_dir, day, dedup=False)
     winners = winning_records(records)
     return winners.select(
         "uuid", host_name(F.col("name"), F.col("naam")).alias("hostname"),
@@ -203,7 +205,7 @@ def load_inventory_current(spark: SparkSession, base_dir: str, day: Day = None)
 
 def upsert_current_servers(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """The current server table after loading ``day``: one document per uuid."""
-    d, records = _day_records(spark, base_dir, day)
+    d, records = _day_records(spark, base_dir, day, dedup=False)
     return current_servers(records, d)
 
 
@@ -321,7 +323,7 @@ def weekly_installs(spark: SparkSession, base_dir: str, day: Day = None, key: st
     """Package installs per week (Monday, UTC) and ``key`` from the current package table."""
     if key not in ("owner", "email", "sl"):
         raise ValueError(f"unsupported key {key!r}")
-    current = current_package_table(spark, base_dir, day)
+    current = current_package_table(spark, base_dir, day, [key, "installtime"])
     dated = current.where(F.col("installtime").isNotNull() & F.col(key).isNotNull())
     return dated.groupBy(monday_on_or_before(utc_date(F.col("installtime"))).alias("week_start"), key) \
         .agg(F.count(F.lit(1)).alias("installs"))
@@ -342,8 +344,8 @@ def servers_with_package(spark: SparkSession, base_dir: str, day: Day = None,
 
 def owner_package_footprint(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """Per owner: current servers, package entries, distinct packages and versions."""
-    _, records = _day_records(spark, base_dir, day)
-    current = winning_records(records).unionByName(records.where(F.col("uuid").isNull()))
+    _, records = _day_records(spark, base_dir, day, dedup=False)
+    current = winning_records(records).unionByName(distinct_records(records.where(F.col("uuid").isNull())))
     exploded = current.select("owner", F.posexplode_outer("extraPackages").alias("pos", "pkg"))
     reason = parse_install_time(F.col("pkg.installtime"))["reason"]
     return exploded.groupBy("owner").agg(
