@@ -216,7 +216,8 @@ def sweep_stale_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     so after the load exactly D's ids remain; what is swept are the previous
     date's ids that D does not carry.
     """
-    records = distinct_records(snapshots(spark, base_dir))
+    # Only distinct ids and dates are counted, so copies of a record cannot matter.
+    records = snapshots(spark, base_dir)
     entries = package_entries(records, keep=["uuid", "snapshot_date"])
     ids = entries.select("snapshot_date", package_doc_id(
         F.col("uuid"), F.col("pkg_name"), F.col("version"), F.col("release"), F.col("arch")).alias("id")
