@@ -181,7 +181,8 @@ def upsert_merge_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_by_key(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows by key and keep the rest; both sides shuffle on the key only."""
-    return current.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
+    kept = current.join(incoming.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(incoming).select(*current.columns)
 
 
 # ---------------------------------------------------------------- summaries

@@ -168,3 +168,39 @@ FROM f LEFT JOIN repo_projects a
        ON regexp_matches(f.identifier, '^[0-9]+$') AND TRY_CAST(f.identifier AS BIGINT) = a.id
      LEFT JOIN repo_projects b ON f.identifier = b.path_with_namespace
 """
+
+_MERGED_SINCE_2025 = f"""
+SELECT project, {_month('merged_at')} AS month, iid, title, state, nullif({_placeholder('author')}, '-') AS author,
+       TRY_CAST(nullif(left(created_at, 10), '') AS DATE) AS created_at,
+       TRY_CAST(left(merged_at, 10) AS DATE) AS merged_at, nullif({_placeholder('merged_by')}, '-') AS merged_by,
+       NULL::VARCHAR AS approved_by, web_url, TIMESTAMP '2027-01-11 00:00:00' AS synced_at
+FROM ({_LISTING})
+WHERE project IN (SELECT path_with_namespace FROM repo_projects)
+  AND TRY_CAST(left(merged_at, 10) AS DATE) >= DATE '2025-01-01'
+"""
+
+UPSERT_MERGE_REQUESTS_SQL = f"""
+WITH a AS ({MR_TYPED_ROWS_SQL}), b AS ({_MERGED_SINCE_2025})
+SELECT project, month, iid, title, state, author, created_at, merged_at, merged_by, approved_by, web_url, synced_at
+FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.project = a.project AND b.iid = a.iid)
+UNION ALL
+SELECT project, month, iid, title, state, author, created_at, merged_at, merged_by, approved_by, web_url, synced_at
+FROM b
+"""
+
+
+def _csv(c: str) -> str:
+    text = f"coalesce(CAST({c} AS VARCHAR), '')"
+    return (f"CASE WHEN regexp_matches({text}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({text}, '\"', '\"\"') || '\"' ELSE {text} END")
+
+
+EXPORT_REPORT_CSV_SQL = f"""
+SELECT 0::BIGINT AS line_no,
+       'project,month,iid,title,state,author,created_at,merged_at,merged_by,approved_by,web_url' AS line
+UNION ALL
+SELECT report_rank, concat_ws(',', {', '.join(_csv(c) for c in ['project', 'month', 'iid', 'title', 'state',
+                                                                 'author', 'created_at', 'merged_at', 'merged_by',
+                                                                 'approved_by', 'web_url'])})
+FROM ({MR_REPORT_SQL})
+"""
