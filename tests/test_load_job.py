@@ -72,3 +72,31 @@ def test_dry_run_writes_nothing(spark, tmp_path, run_at):
     summary = jobs.load_inventory(spark, folder, root, dry_run=True).collect()
     assert summary[0].servers == 1 and summary[0].package_rows == 1
     assert jobs.tables(spark, root)["servers"].latest_version() is None
+
+
+def test_relational_import_commits_consistent_tables(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import relational
+    root = str(tmp_path / "relational")
+    counts = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
+    tables = {name: spark.read.parquet(f"{root}/{name}/versions/v=000000000001") for name in counts}
+    expected = {r.id for r in relational.import_inventory_relational(spark, small_dir).collect()}
+    assert {r.id for r in tables["servers"].collect()} == expected
+    links, versions = tables["server_packages"], tables["package_versions"]
+    assert links.join(versions, links.package_version_id == versions.id, "left_anti").count() == 0
+    assert versions.join(tables["packages"], versions.package_id == tables["packages"].id, "left_anti").count() == 0
+    rejected = spark.read.parquet(f"{root}/rejected").select("source_file").distinct().count()
+    files = spark.read.parquet(f"{small_dir}/fleet_snapshots.parquet").select("source_file").distinct().count()
+    runs_before = spark.read.parquet(f"{small_dir}/inventory_runs.parquet").count()
+    assert counts["inventory_runs"] == runs_before + files - rejected
+    assert tables["inventory_runs"].select("id").distinct().count() == counts["inventory_runs"]
+    assert links.groupBy("server_id", "package_version_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_relational_import_rerun_adds_nothing(spark, small_dir, tmp_path):
+    from fleetlens.plans import relational
+    root = str(tmp_path / "relational")
+    first = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
+    second = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
+    assert second == first
