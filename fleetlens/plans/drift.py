@@ -50,7 +50,7 @@ def write_drift_csv(rows: DataFrame, path: str) -> None:
     header-only file and does not fail.
     """
     ordered = rows.orderBy("bucket_no", "version_pos").select(*DRIFT_CSV_COLUMNS)
-    (ordered.write.mode("overwrite").option("header", True).option("escape", '"')
+    (ordered.write.option("header", True).option("escape", '"')
      .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -330,7 +330,7 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     name order concatenate to the report.
     """
     lines = report_csv_lines(report)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    lines.orderBy("line_no").select("line").write.option("lineSep", "\r\n").text(path)
 
 
 def write_project_outputs(report: DataFrame, positions: DataFrame, path: str) -> DataFrame:
@@ -348,7 +348,7 @@ def write_project_outputs(report: DataFrame, positions: DataFrame, path: str) ->
         report.select(F.col("report_rank").alias("line_no"), "project"), "line_no").join(positions, "project")
     lines = heads.unionByName(body.select("project", "project_pos", "line_no", "line"))
     (lines.repartitionByRange("project_pos", "line_no").sortWithinPartitions("project_pos", "line_no")
-     .select("project", "line").write.mode("overwrite").option("lineSep", "\r\n")
+     .select("project", "line").write.option("lineSep", "\r\n")
      .partitionBy("project").text(path))
     per_project = report.groupBy("project").agg(
         F.count(F.lit(1)).alias("rows"), F.min("month").alias("first_month"), F.max("month").alias("last_month"))
@@ -368,10 +368,10 @@ def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects:
         positions = all_project_positions(spark, base_dir)
     else:
         resolved = resolve_projects(spark, base_dir, projects)
-        resolved.where(~F.col("resolved")).write.mode("overwrite").parquet(f"{output_dir}/skipped")
+        resolved.where(~F.col("resolved")).write.parquet(f"{output_dir}/skipped")
         positions = project_positions(resolved)
     report = mr_report(spark, base_dir, projects, state, basis, since, until, approvals).persist()
     write_report_csv(report, f"{output_dir}/report_csv")
     manifest = write_project_outputs(report, positions, f"{output_dir}/by_project")
-    manifest.write.mode("overwrite").parquet(f"{output_dir}/manifest")
+    manifest.write.parquet(f"{output_dir}/manifest")
     return spark.read.parquet(f"{output_dir}/manifest")

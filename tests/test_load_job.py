@@ -15,7 +15,7 @@ PKG_B = [("pb", "2", None, "noarch", "01/01/18 12:30:00 AM BST")]
 def _write(spark, folder, rows):
     data = [(f, n, u, u.lower() if u else None, None, "g", "e@x", "o", "prod", True, pk, d, r)
             for (f, n, u, pk, d, r) in rows]
-    spark.createDataFrame(data, FLEET_SNAPSHOTS).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(data, FLEET_SNAPSHOTS).coalesce(1).write.parquet(
         f"{folder}/fleet_snapshots.parquet")
 
 
@@ -80,7 +80,9 @@ def test_relational_import_commits_consistent_tables(spark, small_dir, tmp_path)
     from fleetlens.plans import relational
     root = str(tmp_path / "relational")
     counts = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
-    tables = {name: spark.read.parquet(f"{root}/{name}/versions/v=000000000001") for name in counts}
+    from fleetlens.operators.tables import VersionedTable
+    from fleetlens.plans.jobs import RELATIONAL_SCHEMAS
+    tables = {name: VersionedTable(spark, f"{root}/{name}", RELATIONAL_SCHEMAS[name]).read(1) for name in counts}
     expected = {r.id for r in relational.import_inventory_relational(spark, small_dir).collect()}
     assert {r.id for r in tables["servers"].collect()} == expected
     links, versions = tables["server_packages"], tables["package_versions"]
