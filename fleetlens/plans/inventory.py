@@ -376,3 +376,13 @@ def bulk_action_lines(current: DataFrame, index: str = "server_packages") -> Dat
         F.date_format("snapshot_date", "yyyy-MM-dd").alias("snapshot_date"),
     ), keep_nulls)
     return current.select("id", action.alias("action"), source.alias("source"))
+
+
+def write_bulk_actions(actions: DataFrame, path: str) -> None:
+    """Write newline-delimited bulk files: each row's action line followed by its document line.
+
+    Rows are range-partitioned by id, so each part file holds whole pairs in
+    id order and any part can be sent on its own.
+    """
+    lines = actions.select("id", F.posexplode(F.array("action", "source")).alias("line_pos", "line"))
+    lines.repartitionByRange("id").sortWithinPartitions("id", "line_pos").select("line").write.text(path)
