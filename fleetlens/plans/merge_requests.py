@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.keys import PLACEHOLDER, iso_instant, month_bucket
 from fleetlens.operators import merge_requests as mr
@@ -19,6 +20,16 @@ from fleetlens.sources import read_table
 
 RUN_TIMESTAMP = dt.datetime(2027, 1, 10, tzinfo=dt.UTC)
 
+# The stored merge-request table; the key columns and the month may never be null.
+MR_TABLE_SCHEMA = T.StructType([
+    T.StructField("project", T.StringType(), nullable=False), T.StructField("month", T.StringType(), nullable=False),
+    T.StructField("iid", T.IntegerType(), nullable=False), T.StructField("title", T.StringType()),
+    T.StructField("state", T.StringType()), T.StructField("author", T.StringType()),
+    T.StructField("created_at", T.DateType()), T.StructField("merged_at", T.DateType()),
+    T.StructField("merged_by", T.StringType()), T.StructField("approved_by", T.StringType()),
+    T.StructField("web_url", T.StringType()), T.StructField("synced_at", T.TimestampType(), nullable=False),
+])
+
 
 def listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per merge request, from its latest fetch."""
@@ -356,13 +367,35 @@ def write_project_outputs(report: DataFrame, positions: DataFrame, path: str) ->
         "project", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "first_month", "last_month")
 
 
+def mr_table(spark: SparkSession, root: str):
+    """The stored merge-request table: keyed by (project, iid), versioned, one commit per run."""
+    from fleetlens.operators.tables import VersionedTable
+    return VersionedTable(spark, root, MR_TABLE_SCHEMA)
+
+
+def upsert_merge_request_table(spark: SparkSession, typed_rows: DataFrame, root: str, run: int | None = None) -> None:
+    """Upsert typed report rows into the stored table: matched rows take every column, none are deleted.
+
+    The table is created (empty, with non-null keys) if absent; each call
+    commits one new version, numbered ``run`` if given.
+    """
+    table = mr_table(spark, root)
+    table.ensure()
+    latest = table.latest_version()
+    merged = upsert_by_key(table.read(latest), typed_rows.select(*MR_TABLE_SCHEMA.fieldNames()), mr.MR_KEYS)
+    table.commit(merged, run if run is not None else latest + 1, {"rows": "typed report"})
+
+
 def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects: Sequence[str] | None = None,
                   state: str = "all", basis: str = "created", since: str | None = None, until: str | None = None,
-                  approvals: bool = True) -> DataFrame:
+                  approvals: bool = True, table_root: str | None = None,
+                  synced_at: dt.datetime | None = None) -> DataFrame:
     """Run the monthly report and write the combined CSV and the per-project outputs.
 
     Unresolved projects are reported in ``output_dir/skipped`` and the job
-    fails if none resolves. Returns the per-project manifest.
+    fails if none resolves. With ``table_root`` the typed rows are also
+    upserted into the stored merge-request table, stamped ``synced_at``
+    (default now). Returns the per-project manifest.
     """
     if projects is None:
         positions = all_project_positions(spark, base_dir)
@@ -374,4 +407,7 @@ def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects:
     write_report_csv(report, f"{output_dir}/report_csv")
     manifest = write_project_outputs(report, positions, f"{output_dir}/by_project")
     manifest.write.parquet(f"{output_dir}/manifest")
+    if table_root is not None:
+        stamp = synced_at or dt.datetime.now(dt.UTC)
+        upsert_merge_request_table(spark, mr_typed_rows(spark, base_dir, stamp, report=report), table_root)
     return spark.read.parquet(f"{output_dir}/manifest")

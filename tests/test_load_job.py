@@ -102,3 +102,27 @@ def test_relational_import_rerun_adds_nothing(spark, small_dir, tmp_path):
     first = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
     second = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
     assert second == first
+
+
+def test_stored_merge_request_table_matches_two_upsert_runs(spark, small_dir, tmp_path):
+    from fleetlens.plans import merge_requests as mrq
+    from oracle import assert_same_rows
+    root = str(tmp_path / "mr_table")
+    first = mrq.mr_typed_rows(spark, small_dir, dt.datetime(2027, 1, 10, tzinfo=dt.UTC))
+    mrq.upsert_merge_request_table(spark, first, root)
+    second = mrq.mr_typed_rows(spark, small_dir, dt.datetime(2027, 1, 11, tzinfo=dt.UTC),
+                               report=mrq.mr_report(spark, small_dir, basis="merged", since="2025-01-01",
+                                                    approvals=False))
+    mrq.upsert_merge_request_table(spark, second, root)
+    stored = mrq.mr_table(spark, root).read()
+    expected = [tuple(r) for r in mrq.upsert_merge_requests(spark, small_dir).collect()]
+    assert_same_rows(stored, expected, "stored merge-request table")
+    assert mrq.mr_table(spark, root).latest_version() == 3
+
+
+def test_report_job_upserts_when_asked(spark, small_dir, tmp_path):
+    from fleetlens.plans import merge_requests as mrq
+    root = str(tmp_path / "mr_table")
+    mrq.mr_report_job(spark, small_dir, str(tmp_path / "out"), table_root=root,
+                      synced_at=dt.datetime(2027, 1, 10, tzinfo=dt.UTC))
+    assert mrq.mr_table(spark, root).read().count() == mrq.mr_report(spark, small_dir).count()
