@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.install_time import install_time_utc
+from fleetlens.functions.install_time import install_time_utc, parse_install_time
 from fleetlens.functions.keys import package_doc_id
 from fleetlens.schemas import SERVER_FIELDS
 
@@ -140,6 +140,12 @@ def package_entries(records: DataFrame, keep: Sequence[str] | None = None) -> Da
     )
 
 
+def entries_with_reason(records: DataFrame) -> DataFrame:
+    """Package entries with the reason their install time cannot be read (null when it can, or is empty)."""
+    entries = package_entries(records, keep=[*RECORD_ORDER, "snapshot_date", "uuid"])
+    return entries.withColumn("reason", parse_install_time(F.col("installtime_raw"))["reason"])
+
+
 def with_doc_id(entries: DataFrame) -> DataFrame:
     return entries.withColumn("id", package_doc_id(
         F.col("uuid"), F.col("pkg_name"), F.col("version"), F.col("release"), F.col("arch")))

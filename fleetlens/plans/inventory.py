@@ -18,14 +18,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.install_time import parse_install_time
+from fleetlens.functions.install_time import parse_install_time, wall_clock_install_time
 from fleetlens.functions.keys import (
-    midnight_utc, monday_on_or_before, package_doc_id, utc_date, utc_iso_text,
+    host_name, midnight_utc, monday_on_or_before, package_doc_id, utc_date, utc_iso_text,
 )
 from fleetlens.operators import drift as drift_ops
 from fleetlens.operators.ordering import global_row_number
+from fleetlens.operators.relational import canonical_columns
 from fleetlens.operators.records import (
-    ENTRY_ORDER, RECORD_ORDER, current_package_rows, current_servers, distinct_records,
+    ENTRY_ORDER, RECORD_ORDER, current_package_rows, current_servers, distinct_records, entries_with_reason,
     package_count, package_entries, parsed_packages, records_of_day, resolve_day,
     server_documents, winning_records,
 )
@@ -137,14 +138,12 @@ def package_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def canonical_servers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw server records mapped to the relational server columns."""
-    from fleetlens.operators.relational import canonical_columns
     records = distinct_records(snapshots(spark, base_dir))
     return records.select("source_file", "record_no", *canonical_columns())
 
 
 def nested_server_inventory(spark: SparkSession, base_dir: str, day: Day = None) -> DataFrame:
     """Nested server inventory documents: one per uuid with hostname, lifecycle and packages."""
-    from fleetlens.functions.keys import host_name
     _, records = _day_records(spark, base_dir, day, dedup=False)
     winners = winning_records(records)
     return winners.select(
@@ -163,14 +162,9 @@ def normalize_install_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return texts.select("installtime", parsed["utc"].alias("utc"), parsed["reason"].alias("reason"))
 
 
-def _entries_with_reason(records: DataFrame) -> DataFrame:
-    entries = package_entries(records, keep=[*RECORD_ORDER, "snapshot_date", "uuid"])
-    return entries.withColumn("reason", parse_install_time(F.col("installtime_raw"))["reason"])
-
-
 def install_time_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Package entries whose install time has an unknown zone or a bad date-time."""
-    rejected = _entries_with_reason(distinct_records(snapshots(spark, base_dir)))
+    rejected = entries_with_reason(distinct_records(snapshots(spark, base_dir)))
     return rejected.where(F.col("reason").isNotNull()).select(
         "source_file", "record_no", "entry_pos", "snapshot_date", "uuid", "pkg_name",
         F.col("installtime_raw").alias("installtime"), "reason")
@@ -179,7 +173,7 @@ def install_time_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def error_sample(spark: SparkSession, base_dir: str, day: Day = None, size: int = 5) -> DataFrame:
     """The first ``size`` rejected install times of a snapshot, in input order."""
     _, records = _day_records(spark, base_dir, day)
-    rejected = _entries_with_reason(records).where(F.col("reason").isNotNull())
+    rejected = entries_with_reason(records).where(F.col("reason").isNotNull())
     first = rejected.orderBy(*ENTRY_ORDER).limit(size)
     # At most ``size`` rows remain, so a global window is safe here.
     return first.select(
@@ -189,7 +183,6 @@ def error_sample(spark: SparkSession, base_dir: str, day: Day = None, size: int
 
 def wall_clock_install_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct install-time text read strictly as a local wall-clock time."""
-    from fleetlens.functions.install_time import wall_clock_install_time
     entries = snapshots(spark, base_dir).select(F.explode("extraPackages.installtime").alias("installtime"))
     texts = entries.where(F.col("installtime").isNotNull()).distinct()
     strict = wall_clock_install_time(F.col("installtime"))

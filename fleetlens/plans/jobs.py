@@ -42,27 +42,6 @@ PACKAGE_HISTORY = T.StructType([f for f in CURRENT_PACKAGES.fields if f.name not
                                + [T.StructField("run_timestamp", T.TimestampType())])
 OUTCOME = "target string, accepted bigint, rejected bigint, swept bigint"
 
-# The relational model (servers with status, insert-only dimensions, links, run ledger).
-RELATIONAL_SCHEMAS = {
-    "servers": T.StructType([
-        T.StructField("id", T.StringType()), T.StructField("hostname", T.StringType()),
-        T.StructField("server_group", T.StringType()), T.StructField("email", T.StringType()),
-        T.StructField("owner", T.StringType()), T.StructField("lifecycle_status", T.StringType()),
-        T.StructField("managed", T.BooleanType()), T.StructField("inventory_status", T.StringType()),
-        T.StructField("last_seen", T.TimestampType()), T.StructField("last_inventory_run", T.LongType())]),
-    "packages": T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())]),
-    "package_versions": T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("package_id", T.LongType()),
-        T.StructField("name", T.StringType()), T.StructField("version", T.StringType()),
-        T.StructField("release", T.StringType()), T.StructField("arch", T.StringType())]),
-    "server_packages": T.StructType([
-        T.StructField("server_id", T.StringType()), T.StructField("package_version_id", T.LongType()),
-        T.StructField("install_time", T.TimestampNTZType())]),
-    "inventory_runs": T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("started_at", T.TimestampType()),
-        T.StructField("completed_at", T.TimestampType()), T.StructField("source", T.StringType()),
-        T.StructField("server_count", T.IntegerType())]),
-}
 
 
 def tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import iso_instant
 from fleetlens.operators import merge_requests as mr
-from fleetlens.operators.records import package_count, winning_records
+from fleetlens.operators.records import latest_by, package_count, records_of_day, resolve_day, winning_records
 from fleetlens.plans.inventory import rollup_history, snapshots
 from fleetlens.plans.merge_requests import listing, lookups
 from fleetlens.session import ensure_checkpoint_dir
@@ -216,7 +216,6 @@ def similar_servers(spark: SparkSession, base_dir: str, day=None, min_similarity
     A host is a uuid with a host name, so cloned images that share one uuid
     are compared as the separate machines they are.
     """
-    from fleetlens.operators.records import latest_by, records_of_day, resolve_day
     snaps = snapshots(spark, base_dir)
     d = resolve_day(snaps, day)
     records = records_of_day(snaps, d, dedup=False).withColumn(

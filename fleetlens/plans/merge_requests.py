@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.keys import PLACEHOLDER, iso_instant, month_bucket
 from fleetlens.operators import merge_requests as mr
 from fleetlens.operators.ordering import global_row_number
+from fleetlens.operators.tables import VersionedTable
 from fleetlens.sources import read_table
 
 RUN_TIMESTAMP = dt.datetime(2027, 1, 10, tzinfo=dt.UTC)
@@ -369,7 +370,6 @@ def write_project_outputs(report: DataFrame, positions: DataFrame, path: str) ->
 
 def mr_table(spark: SparkSession, root: str):
     """The stored merge-request table: keyed by (project, iid), versioned, one commit per run."""
-    from fleetlens.operators.tables import VersionedTable
     return VersionedTable(spark, root, MR_TABLE_SCHEMA)
 
 
@@ -403,7 +403,7 @@ def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects:
         resolved = resolve_projects(spark, base_dir, projects)
         resolved.where(~F.col("resolved")).write.parquet(f"{output_dir}/skipped")
         positions = project_positions(resolved)
-    report = mr_report(spark, base_dir, projects, state, basis, since, until, approvals).persist()
+    report = mr_report(spark, base_dir, projects, state, basis, since, until, approvals)
     write_report_csv(report, f"{output_dir}/report_csv")
     manifest = write_project_outputs(report, positions, f"{output_dir}/by_project")
     manifest.write.parquet(f"{output_dir}/manifest")

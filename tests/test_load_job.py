@@ -81,7 +81,7 @@ def test_relational_import_commits_consistent_tables(spark, small_dir, tmp_path)
     root = str(tmp_path / "relational")
     counts = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
     from fleetlens.operators.tables import VersionedTable
-    from fleetlens.plans.jobs import RELATIONAL_SCHEMAS
+    from fleetlens.schemas import RELATIONAL_SCHEMAS
     tables = {name: VersionedTable(spark, f"{root}/{name}", RELATIONAL_SCHEMAS[name]).read(1) for name in counts}
     expected = {r.id for r in relational.import_inventory_relational(spark, small_dir).collect()}
     assert {r.id for r in tables["servers"].collect()} == expected
