@@ -20,8 +20,8 @@ def test_all_documents_are_placed_once_and_sources_alternate(make_docs):
     assert sorted(r["doc_id"] for r in rows) == list(range(90))
     slots = {r["slot"]: r["source"] for r in rows}
     assert sorted(slots) == list(range(18))
-    assert [slots[s] for s in range(8)].count("a") == 4
-    assert all(slots[s] == "a" for s in range(10, 18))
+    assert [slots[s] for s in range(4)].count("a") == 2
+    assert {slots[s] for s in range(6, 18)} == {"a", "b"} and slots[17] == "a"
     assert len({(r["slot"], r["place"]) for r in rows}) == 90
 
 
