@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.components import connected_components
+from fleetlens.llm.components import connected_components, joined_up
 from fleetlens.llm.shingles import shingle_sets
 from fleetlens.llm.tables import read_documents, settled
 from fleetlens.llm.textblocks import mix64
@@ -128,24 +128,6 @@ def block_links(left: tuple[np.ndarray, list[np.ndarray]], right: tuple[np.ndarr
     return a_ids[found[0]], b_ids[found[1]]
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-    """As few of the links as keep the same documents connected."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while (above := root.setdefault(x, x)) != x:
-            root[x] = x = root[above]
-        return x
-
-    kept: tuple[list[int], list[int]] = ([], [])
-    for x, y in zip(a.tolist(), b.tolist()):
-        if find(x) != find(y):
-            root[find(x)] = find(y)
-            kept[0].append(x)
-            kept[1].append(y)
-    return kept
-
-
 def confirmed_links(sets: DataFrame, least_percent: int) -> DataFrame:
     """Links (a, b) that connect whatever is similar enough within each cluster of `sets` (materialised)."""
     reach = 1 - least_percent / 100
@@ -160,10 +142,12 @@ def confirmed_links(sets: DataFrame, least_percent: int) -> DataFrame:
     to_hub = placed.where("near AND doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
 
     band = F.when(F.col("n") > BLOCK_DOCUMENTS, F.floor(F.col("far") / BAND)).otherwise(0)
-    parts = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
-    blocks = settled(placed.where("n > 2").groupBy(
-        "cluster", band.alias("band"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"), "near").agg(
-            F.min("far").alias("nearest"), F.max("far").alias("farthest"), F.collect_list(F.struct("doc_id", "shingles")).alias("docs")))
+    banded = placed.where("n > 2").withColumn("band", band)
+    place = ["cluster", "band", "near"]
+    parts = banded.groupBy(place).agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
+    blocks = settled(banded.join(parts, place).groupBy(*place, F.pmod(F.xxhash64("doc_id"), "parts").alias("part")).agg(
+        F.min("far").alias("nearest"), F.max("far").alias("farthest"),
+        F.collect_list(F.struct("doc_id", "shingles")).alias("docs")))
     name = F.struct("near", "band", "part")
     left = blocks.select("cluster", name.alias("left"), F.col("nearest").alias("l0"), F.col("farthest").alias("l1"), F.col("docs").alias("left_docs"))
     right = blocks.select("cluster", name.alias("right"), F.col("nearest").alias("r0"), F.col("farthest").alias("r1"), F.col("docs").alias("right_docs"))
@@ -179,8 +163,9 @@ def confirmed_links(sets: DataFrame, least_percent: int) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch.column("left_docs"), batch.column("right_docs")):
-                links = spanning_links(*block_links(block(a), block(b), least_percent))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in links], ["a", "b"])
+                found = joined_up(*block_links(block(a), block(b), least_percent))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["a", "b"])
 
     return to_hub.union(meeting.select("left_docs", "right_docs").mapInArrow(run, "a long, b long"))
 
