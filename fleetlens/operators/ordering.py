@@ -5,7 +5,9 @@ partition. Instead the rows are range-partitioned and sorted by Spark
 (``orderBy``), each partition counts its rows, and a rank is the row's
 position inside its partition plus the rows of all earlier partitions. Only
 the per-partition counts (one row per partition) are combined on one task.
-The sort key must be unique so that a recomputed partition is identical.
+The sorted rows are written once to the session's checkpoint folder: counts and
+rows must come from the same partitions, and a second sort may cut them
+elsewhere.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import ensure_checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the position in the low 33 bits
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... following ``order`` over the whole DataFrame."""
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumns({
         "_part": F.shiftright("_mid", _POSITION_BITS),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),

@@ -28,49 +28,34 @@ CURRENT_COLUMNS = ["id", "uuid", "naam", "group", "email", "owner", "sl", "manag
                    "pkg_name", "version", "release", "arch", "installtime", "snapshot_date"]
 
 
-# Largest list of redelivered files that is broadcast to every task (one short row per file).
-BROADCAST_FILE_LIMIT = 100_000
-
-
 def distinct_records(snapshots: DataFrame) -> DataFrame:
     """One row per delivered record: a file delivered twice counts once.
 
     Rows sharing ``(source_file, record_no)`` are copies of one record, and
     copies come from files delivered more than once. Rather than shuffling
     every full row (package arrays included) to drop them, a narrow
-    aggregate over the two key columns lists the files that have copies:
-    with none, the rows are used as they are; with a list of checked size,
-    it is broadcast and only those files' rows are deduplicated while all
-    others pass through without a shuffle; beyond that size, every row is
-    deduplicated on the key.
+    aggregate over the two key columns lists the files that have copies, and
+    only those files' rows are deduplicated. Spark broadcasts the list when it
+    is small, and the other rows then pass through without a shuffle.
     """
     keys = ["source_file", "record_no"]
     repeated = (snapshots.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("source_file").distinct())
-    files = repeated.count()
-    if files > BROADCAST_FILE_LIMIT:
-        return snapshots.dropDuplicates(keys)
-    if files == 0:
-        deduped = snapshots
-    else:
-        listed = F.broadcast(repeated)
-        single = snapshots.join(listed, "source_file", "left_anti")
-        copied = snapshots.join(listed, "source_file", "left_semi").dropDuplicates(keys)
-        deduped = single.unionByName(copied)
-    return spread(deduped, snapshots)
+    single = snapshots.join(repeated, "source_file", "left_anti")
+    copied = snapshots.join(repeated, "source_file", "left_semi").dropDuplicates(keys)
+    return spread(single.unionByName(copied), snapshots)
 
 
 def spread(df: DataFrame, source: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when ``source`` is read in fewer splits than that.
+    """Spread ``df`` over all cores when ``source`` lies in fewer files than that.
 
-    A small table stored as one Parquet row group is read by one task; the
+    A small table stored as one Parquet file may be read by one task; the
     per-entry work that follows (exploding lists, parsing install times)
-    would then run on one core. Large tables arrive in many splits and are
-    left as they are. ``source`` is a plain scan, so counting its splits
-    runs no job.
+    would then run on one core. Large tables arrive in many files and are
+    left as they are. Listing the files runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if source.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(source.inputFiles()) < cores else df
 
 
 def latest_snapshot_date(snapshots: DataFrame) -> dt.date | None:
@@ -112,8 +97,18 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
         *keys, *[F.col("_winner").getField(c).alias(c) for c in payload])
 
 
-def winning_records(records: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Per non-null uuid (and ``extra_keys``), the record last in input order."""
+def winning_records(records: DataFrame, extra_keys: Sequence[str] = (),
+                    columns: Sequence[str | Column] = ()) -> DataFrame:
+    """Per non-null uuid (and ``extra_keys``), the record last in input order.
+
+    The selection carries every column it is given through a shuffle, so a
+    caller that needs no package lists names its ``columns``; keys and input
+    order are always kept.
+    """
+    if columns:
+        wanted = records.select(*columns).columns
+        records = records.select(*[c for c in dict.fromkeys([*extra_keys, "uuid", *RECORD_ORDER]) if c not in wanted],
+                                 *columns)
     return latest_by(records.where(F.col("uuid").isNotNull()), [*extra_keys, "uuid"], RECORD_ORDER)
 
 

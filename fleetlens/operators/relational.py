@@ -7,7 +7,7 @@ of per-row statements:
   the snapshot's rows;
 * "mark missing" is a ``when`` over the result;
 * dimensions are get-or-create: existing ids never change, new natural keys
-  get ids after the previous maximum, in key order.
+  get an id that follows from the key alone.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.install_time import wall_clock_install_time
 from fleetlens.functions.keys import UUID_PATTERN, host_name
-from fleetlens.operators.ordering import global_row_number
 
 ACTIVE, MISSING, DECOMMISSIONED = "ACTIVE", "MISSING", "DECOMMISSIONED"
 STATUSES = (ACTIVE, MISSING, DECOMMISSIONED)
@@ -67,20 +66,20 @@ def apply_snapshot(servers: DataFrame, reported: DataFrame, run_id: int) -> Data
 
 
 def assign_ids(existing: DataFrame | None, keys: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Get-or-create ids: existing keys keep theirs, new keys are numbered after the maximum.
+    """Get-or-create ids: existing keys keep theirs, and a new key's id follows from the key alone.
 
-    ``keys`` holds distinct natural keys. Keys compare exactly (null-safe).
+    The id is a non-negative 64-bit hash, so any set of inputs gives a key the
+    same id. Two keys with one id would be mixed up, so the query then fails.
+    ``keys`` holds distinct natural keys, which compare exactly (null-safe).
     """
-    if existing is None:
-        new, base = keys, F.lit(0).cast("bigint")
-        merged_old = None
-    else:
-        cond = [keys[c].eqNullSafe(existing[c]) for c in key_cols]
-        new = keys.join(existing, cond, "left_anti")
-        base = F.lit(existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]).cast("bigint")
-        merged_old = existing
-    numbered = global_row_number(new, list(key_cols), "_n").withColumn("id", base + F.col("_n")).drop("_n")
-    return numbered if merged_old is None else merged_old.unionByName(numbered, allowMissingColumns=True)
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in key_cols])
+    found = keys.withColumn("id", F.xxhash64(*key_cols, nulls).bitwiseAND(F.lit((1 << 63) - 1)))
+    if existing is not None:
+        new = found.join(existing, [found[c].eqNullSafe(existing[c]) for c in key_cols], "left_anti")
+        found = existing.unionByName(new, allowMissingColumns=True)
+    clash = F.count("*").over(Window.partitionBy("id")) > 1
+    checked = F.when(clash, F.raise_error(F.concat(F.lit("two keys have the id "), "id")).cast("bigint")).otherwise(F.col("id"))
+    return found.withColumn("id", checked)
 
 
 def record_violations(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.keys import iso_instant
+from fleetlens.functions.keys import iso_instant, utc_date
 from fleetlens.operators import merge_requests as mr
 from fleetlens.operators.records import latest_by, package_count, records_of_day, resolve_day, winning_records
 from fleetlens.plans.inventory import rollup_history, snapshots
@@ -32,14 +32,14 @@ SERVER_FEATURES = ["package_count", "appearances", "days_known", "gap_days", "re
 def server_day_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reported (uuid, date): history features and whether the uuid misses the next snapshot date."""
     snaps = snapshots(spark, base_dir)
-    winners = winning_records(snaps, extra_keys=["snapshot_date"]).select(
-        "uuid", "snapshot_date", "managed", package_count(F.col("extraPackages")).alias("package_count"))
+    winners = winning_records(snaps, extra_keys=["snapshot_date"], columns=[
+        "managed", package_count(F.col("extraPackages")).alias("package_count")])
     dates = snaps.select("snapshot_date").distinct()
     # One row per snapshot date: a calendar-sized table.
     by_date = Window.orderBy("snapshot_date")
     steps = dates.select("snapshot_date", F.lead("snapshot_date").over(by_date).alias("next_date"),
                          F.row_number().over(by_date).alias("day_no"))
-    series = winners.join(steps, "snapshot_date")
+    series = winners.join(F.broadcast(steps), "snapshot_date")
     per_server = Window.partitionBy("uuid").orderBy("snapshot_date")
     so_far = per_server.rowsBetween(Window.unboundedPreceding, 0)
     features = series.select(
@@ -156,8 +156,7 @@ def _signatures(sets: DataFrame, hashes: int) -> DataFrame:
         F.min(F.xxhash64(F.lit(i), F.col("token"))).alias(f"h{i}") for i in range(hashes)])
 
 
-def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8,
-                   max_rounds: int = 30) -> DataFrame:
+def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
     """Group servers (``server, token`` rows) whose token sets are nearly identical.
 
     MinHash signatures are cut into ``bands`` bands of ``rows`` hashes; servers
@@ -165,8 +164,9 @@ def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarit
     of "shares a band bucket", found by propagating the smallest server key
     through buckets, so pairs of servers are never listed. Each member's exact
     Jaccard similarity to its group's representative (the smallest key) is
-    then computed from the sets, and members below ``min_similarity`` are
-    dropped. Returns ``server, representative, similarity, group_size, tokens``
+    then computed from the sets. Members below ``min_similarity`` are grouped
+    anew among themselves, until every server is a representative or close to
+    one, so twins are found wherever they stand in a chain. Returns ``server, representative, similarity, group_size, tokens``
     for groups of two or more.
     """
     ensure_checkpoint_dir(spark_of(sets))
@@ -177,8 +177,26 @@ def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarit
         for b in range(bands)])).alias("bucket"))
     buckets = buckets.select("server", F.col("bucket.band").alias("band"), F.col("bucket.key").alias("key")).persist()
 
-    labels = sig.select("server", F.col("server").alias("label"))
-    for _ in range(max_rounds):
+    sizes = sets.groupBy("server").agg(F.count(F.lit(1)).alias("n"))
+    kept, left = None, sig.select("server")
+    while not left.isEmpty():
+        members = _compared_with_representative(sets, sizes, _bucket_labels(left, buckets)).checkpoint()
+        close = members.where(F.col("similarity") >= min_similarity)
+        kept = close if kept is None else kept.unionByName(close)
+        left = members.where(F.col("similarity") < min_similarity).select("server")
+    if kept is None:
+        kept = _compared_with_representative(sets, sizes, sig.select("server", F.col("server").alias("label")))
+    # Group sizes by aggregation (combined map-side), not a window: a clone group may be huge.
+    group_sizes = kept.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return kept.join(group_sizes, "label").where(F.col("group_size") > 1).select(
+        "server", F.col("label").alias("representative"), "similarity", "group_size", F.col("n").alias("tokens"))
+
+
+def _bucket_labels(servers: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``server, label``: the smallest of the ``servers`` reachable through shared buckets."""
+    buckets = buckets.join(servers, "server", "left_semi")
+    labels = servers.select("server", F.col("server").alias("label"))
+    while True:
         bucket_min = buckets.join(labels, "server").groupBy("band", "key").agg(F.min("label").alias("bucket_label"))
         proposed = buckets.join(bucket_min, ["band", "key"]).groupBy("server").agg(
             F.min("bucket_label").alias("proposed"))
@@ -188,22 +206,20 @@ def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarit
             F.col("label") != F.col("old")).limit(1).count()
         labels = updated
         if changed == 0:
-            break
+            return labels
 
-    sizes = sets.groupBy("server").agg(F.count(F.lit(1)).alias("n"))
+
+def _compared_with_representative(sets: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``server, label, n, similarity``: exact Jaccard similarity of each server to the one it is labelled with."""
     rep_tokens = sets.join(labels.where(F.col("server") == F.col("label")).select("server"), "server") \
         .select(F.col("server").alias("label"), "token")
     shared = sets.join(labels, "server").join(rep_tokens, ["label", "token"]).groupBy("server").agg(
         F.count(F.lit(1)).alias("shared"))
-    members = (labels.join(sizes, "server")
+    return (labels.join(sizes, "server")
                .join(sizes.select(F.col("server").alias("label"), F.col("n").alias("rep_n")), "label")
                .join(shared, "server", "left").na.fill(0, ["shared"])
-               .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("rep_n") - F.col("shared"))))
-    kept = members.where(F.col("similarity") >= min_similarity)
-    # Group sizes by aggregation (combined map-side), not a window: a clone group may be huge.
-    group_sizes = kept.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return kept.join(group_sizes, "label").where(F.col("group_size") > 1).select(
-        "server", F.col("label").alias("representative"), "similarity", "group_size", F.col("n").alias("tokens"))
+               .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("rep_n") - F.col("shared")))
+            .select("server", "label", "n", "similarity"))
 
 
 def spark_of(df: DataFrame) -> SparkSession:
@@ -271,7 +287,7 @@ def trend_forecast(daily: DataFrame, key: str, weeks: int = 4, holdout_days: int
 
 def package_count_forecast(spark: SparkSession, base_dir: str, weeks: int = 4, holdout_days: int = 7) -> DataFrame:
     """Forecast package entries per owner for the coming weeks from the daily rollup history."""
-    daily = rollup_history(spark, base_dir).groupBy("owner", F.to_date("run_timestamp").alias("day")).agg(
+    daily = rollup_history(spark, base_dir).groupBy("owner", utc_date(F.col("run_timestamp")).alias("day")).agg(
         F.sum("package_count").cast("double").alias("y"))
     return trend_forecast(daily, "owner", weeks, holdout_days)
 

@@ -253,24 +253,9 @@ def mr_time_to_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         & iso_instant(F.col("created_at")).isNotNull() & iso_instant(F.col("merged_at")).isNotNull())
     hours = merged.select("project", "iid", month_bucket(F.col("merged_at")).alias("month"),
                           mr.merge_hours(merged).alias("hours"))
-    stats = hours.groupBy("project", "month").agg(
-        F.count(F.lit(1)).alias("merged"), F.avg("hours").alias("mean_hours"))
-    median = lower_median(hours, ["project", "month"], "hours", tie_breaker="iid")
-    return stats.join(median, ["project", "month"]).select(
-        "project", "month", "merged", "mean_hours", F.col("median").alias("median_hours"))
-
-
-def lower_median(df: DataFrame, keys: Sequence[str], value: str, tie_breaker: str) -> DataFrame:
-    """Exact lower median per group without gathering a group's values in one place.
-
-    Rows are ranked globally by (keys, value) with range partitioning, which
-    spreads even a very large group over many tasks; the median of a group is
-    then the row at rank ``first + (n - 1) // 2``.
-    """
-    ranked = global_row_number(df.select(*keys, value, tie_breaker), [*keys, value, tie_breaker], "_rank")
-    bounds = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    target = bounds.select(*keys, (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("bigint").alias("_rank"))
-    return ranked.join(target, [*keys, "_rank"]).select(*keys, F.col(value).alias("median"))
+    return hours.groupBy("project", "month").agg(
+        F.count(F.lit(1)).alias("merged"), F.avg("hours").alias("mean_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"))
 
 
 def approver_activity(spark: SparkSession, base_dir: str) -> DataFrame:
