@@ -167,7 +167,7 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def known_language_only(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+def known_language_only(docs: DataFrame, least_score: float = 0.2) -> DataFrame:
     """Keep the documents whose text reads as one of the corpus's languages; columns stay as they are."""
     model = fit_filter(docs.where(~held_out(F.col("doc_id"))))
     return predict_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
