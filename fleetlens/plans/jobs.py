@@ -40,6 +40,8 @@ SERVER_HISTORY = T.StructType([f for f in CURRENT_SERVERS.fields if f.name != "s
                               + [T.StructField("run_timestamp", T.TimestampType())])
 PACKAGE_HISTORY = T.StructType([f for f in CURRENT_PACKAGES.fields if f.name not in ("id", "snapshot_date")]
                                + [T.StructField("run_timestamp", T.TimestampType())])
+# The tables that hold one snapshot date; the others keep history.
+CURRENT_TABLES = ("servers", "server_packages")
 OUTCOME = "target string, accepted bigint, rejected bigint, swept bigint"
 
 
@@ -92,8 +94,8 @@ def load_inventory(spark: SparkSession, base_dir: str, root: str, mode: str = "b
     records = records_of_day(snaps, d).persist()
     run_ts = run_timestamp or dt.datetime(d.year, d.month, d.day, tzinfo=dt.UTC)
     t = tables(spark, root)
-    for table in t.values():
-        table.ensure(reset=recreate)
+    for name, table in t.items():
+        table.ensure(reset=recreate and name in CURRENT_TABLES)
     outcome = []
     if mode in ("current", "both"):
         packages = current_package_rows(records, d)

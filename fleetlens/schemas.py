@@ -71,6 +71,14 @@ VERSION_BUCKET = T.StructType([
     T.StructField("doc_count", T.LongType()),
 ])
 
+PACKAGE_ADVISORIES = T.StructType([
+    T.StructField("advisory_id", T.LongType()),
+    T.StructField("package", T.StringType()),
+    T.StructField("versions", T.ArrayType(T.StringType())),
+    T.StructField("severity", T.StringType()),
+    T.StructField("published", T.DateType()),
+])
+
 DRIFT_BUCKETS = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("bucket_no", T.IntegerType()),
@@ -114,6 +122,7 @@ INPUT_TABLES = {
     "server_registry": SERVER_REGISTRY,
     "inventory_runs": INVENTORY_RUNS,
     "drift_buckets": DRIFT_BUCKETS,
+    "package_advisories": PACKAGE_ADVISORIES,
     "repo_projects": REPO_PROJECTS,
     "merge_requests": MERGE_REQUESTS,
     "mr_approvals": MR_APPROVALS,

@@ -126,3 +126,12 @@ def test_report_job_upserts_when_asked(spark, small_dir, tmp_path):
     mrq.mr_report_job(spark, small_dir, str(tmp_path / "out"), table_root=root,
                       synced_at=dt.datetime(2027, 1, 10, tzinfo=dt.UTC))
     assert mrq.mr_table(spark, root).read().count() == mrq.mr_report(spark, small_dir).count()
+
+
+def test_recreating_the_current_tables_keeps_history(spark, tmp_path, run_at):
+    root, folder = str(tmp_path / "tables"), str(tmp_path / "day")
+    _write(spark, folder, [("s/f1", 0, "A", PKG_A, dt.date(2026, 11, 1), run_at)])
+    jobs.load_inventory(spark, folder, root, mode="both")
+    jobs.load_inventory(spark, folder, root, mode="current", recreate=True)
+    assert jobs.tables(spark, root)["servers_history"].read().count() == 1
+    assert _ids(spark, root) == ["A_pa_1_1.el8_x86_64"]
