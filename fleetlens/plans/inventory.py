@@ -37,8 +37,9 @@ from fleetlens.sources import read_table
 Day = str | dt.date | None
 
 
-def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "fleet_snapshots")
+def snapshots(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Snapshot rows of a folder of input tables, or the rows themselves, such as those read from delivered files."""
+    return source if isinstance(source, DataFrame) else read_table(spark, source, "fleet_snapshots")
 
 
 def _day_records(spark: SparkSession, base_dir: str, day: Day, earliest: bool = False, dedup: bool = True):

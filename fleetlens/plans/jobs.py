@@ -1,12 +1,4 @@
-"""End-to-end daily inventory load into current and history tables.
-
-``load_inventory`` is the one entry point: mode ``current``, ``history`` or
-``both``, a snapshot date, ``recreate``, history detail, retention and dry
-run. Tables are versioned (see ``operators.tables``): each run commits a new
-version of every table it touches, so a run replayed with the same number
-replaces its own output, and retention produces a version without the
-expired days instead of deleting files.
-"""
+"""The daily inventory load into current tables and history, ``load_inventory``."""
 
 from __future__ import annotations
 
@@ -14,128 +6,104 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetlens.functions.keys import utc_date
-from fleetlens.functions.install_time import install_time_utc
 from fleetlens.operators.records import (
-    current_package_rows, current_servers, package_entries, records_of_day, resolve_day, server_documents,
+    current_package_rows, current_servers, entries_with_reason, records_of_day, resolve_day,
 )
-from fleetlens.operators.rollup import ownership_rollup
-from fleetlens.operators.tables import VersionedTable
+from fleetlens.operators.rollup import history_rows
+from fleetlens.operators.tables import Commit, TableStore
 from fleetlens.plans.inventory import load_summary, snapshots
-from fleetlens.schemas import PARSED_PACKAGE, ROLLUP_KEYS, SERVER_FIELDS
+from fleetlens.schemas import DOCUMENT_TABLES
 from fleetlens.session import new_work_dir
-from fleetlens.streaming.ingest import CURRENT_PACKAGES
-
-_SERVER = [T.StructField(c, T.BooleanType() if c == "managed" else T.StringType()) for c in SERVER_FIELDS]
-CURRENT_SERVERS = T.StructType([*_SERVER, T.StructField("package_count", T.IntegerType()),
-                                T.StructField("snapshot_date", T.DateType()),
-                                T.StructField("extra_packages", T.ArrayType(PARSED_PACKAGE))])
-ROLLUP_HISTORY = T.StructType([
-    *[T.StructField(c, T.BooleanType() if c == "managed" else T.StringType()) for c in ROLLUP_KEYS],
-    T.StructField("server_count", T.LongType()), T.StructField("package_count", T.LongType()),
-    T.StructField("unique_package_count", T.LongType()), T.StructField("run_timestamp", T.TimestampType())])
-SERVER_HISTORY = T.StructType([f for f in CURRENT_SERVERS.fields if f.name != "snapshot_date"]
-                              + [T.StructField("run_timestamp", T.TimestampType())])
-PACKAGE_HISTORY = T.StructType([f for f in CURRENT_PACKAGES.fields if f.name not in ("id", "snapshot_date")]
-                               + [T.StructField("run_timestamp", T.TimestampType())])
-# The tables that hold one snapshot date; the others keep history.
-CURRENT_TABLES = ("servers", "server_packages")
+
+# The tables that hold one snapshot date, with their keys; the others keep history.
+CURRENT_KEYS = {"servers": "uuid", "server_packages": "id"}
 OUTCOME = "target string, accepted bigint, rejected bigint, swept bigint"
 
 
+def inventory_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore(spark, root, DOCUMENT_TABLES)
+
 
-def tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    return {
-        "servers": VersionedTable(spark, f"{root}/servers", CURRENT_SERVERS),
-        "server_packages": VersionedTable(spark, f"{root}/server_packages", CURRENT_PACKAGES),
-        "inventory_history_rollup": VersionedTable(spark, f"{root}/inventory_history_rollup", ROLLUP_HISTORY),
-        "servers_history": VersionedTable(spark, f"{root}/servers_history", SERVER_HISTORY),
-        "server_packages_history": VersionedTable(spark, f"{root}/server_packages_history", PACKAGE_HISTORY),
-    }
+def ensure_tables(spark: SparkSession, root: str, reset: bool = False) -> None:
+    """Create the current tables, empty, if absent (or empty them); history starts with its first run."""
+    store = inventory_store(spark, root)
+    before = store.latest()
+    empty = {name: spark.createDataFrame([], DOCUMENT_TABLES[name]) for name in CURRENT_KEYS
+             if reset or name not in before.parts}
+    if empty:
+        store.commit(empty, before, info={"reset": reset})
 
 
-def ensure_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFrame:
-    """Create the current and history tables with their fixed schemas if absent (or reset them)."""
-    rows = []
-    for name, table in tables(spark, root).items():
-        table.ensure(reset=reset)
-        rows.append((name, table.latest_version()))
-    return spark.createDataFrame(rows, "table string, version long")
+def upserted(old: DataFrame, new: DataFrame, key: str, day: dt.date, sweep: bool) -> DataFrame:
+    """``old`` with the rows of ``new`` in place of those with the same key; a sweep drops rows of other dates.
+
+    Rows without a key cannot be matched, so those of a date are replaced together.
+    """
+    same_day = F.col("snapshot_date") == F.lit(day)
+    kept = old.where(same_day if sweep else F.lit(True)).where(F.col(key).isNotNull() | ~same_day)
+    return kept.join(new.select(key), key, "left_anti").unionByName(new)
 
 
-def _history_version(table: VersionedTable, new_rows: DataFrame, run_ts: dt.datetime,
-                     keep_from: dt.date | None) -> DataFrame:
-    """History with this run's rows replacing any earlier rows of the same run, minus expired days."""
-    old = table.read().where(F.col("run_timestamp") != F.lit(run_ts))
-    combined = old.unionByName(new_rows.select(*table.schema.fieldNames()))
-    if keep_from is not None:
-        combined = combined.where(utc_date(F.col("run_timestamp")) >= F.lit(keep_from))
-    return combined
+def _day_of(part: str) -> dt.date | None:
+    """The day of a history part, ``table/day=2026-11-01/run=000000``; None for a current table."""
+    return dt.date.fromisoformat(part.split("day=")[1][:10]) if "day=" in part else None
 
 
-def load_inventory(spark: SparkSession, base_dir: str, root: str, mode: str = "both", day=None,
+def load_inventory(spark: SparkSession, source: str | DataFrame, root: str, mode: str = "both", day=None,
                    recreate: bool = False, history_detail: bool = False, retention_days: int | None = None,
-                   dry_run: bool = False, run_timestamp: dt.datetime | None = None) -> DataFrame:
+                   dry_run: bool = False, run_timestamp: dt.datetime | None = None, sweep: bool = True) -> DataFrame:
     """Load one snapshot date into the tables under ``root``; returns counts per target table.
 
-    ``current`` replaces package rows by id and server documents by uuid, then
-    sweeps rows of other snapshot dates; ``history`` appends the run's rollup
-    and server documents (and package rows when ``history_detail``), stamped
-    ``run_timestamp`` (default midnight UTC of the snapshot date).
+    ``source`` is a folder of input tables, or snapshot rows such as those of
+    ``sources.read_inventory_files``. ``current`` replaces package rows by id
+    and server documents by uuid, then (unless ``sweep`` is off) removes rows
+    of other snapshot dates; ``recreate`` starts these two tables anew.
+    ``history`` stores the run's rollup and server documents (and package rows
+    when ``history_detail``), stamped ``run_timestamp`` (default midnight UTC
+    of the snapshot date). A run has a part of its own in its day, which a
+    repeated run replaces; ``retention_days`` drops older days from every
+    history table. All tables change in one commit.
+
+    ``rejected`` counts package entries whose install time cannot be read;
+    they are stored without it. ``swept`` counts removed rows of other dates.
     """
     if mode not in ("current", "history", "both"):
         raise ValueError("mode must be current, history or both")
-    snaps = snapshots(spark, base_dir)
+    snaps = snapshots(spark, source)
     d = resolve_day(snaps, day)
     if dry_run:
-        return load_summary(spark, base_dir).where(F.col("snapshot_date") == F.lit(d))
+        return load_summary(spark, source).where(F.col("snapshot_date") == F.lit(d))
+    store = inventory_store(spark, root)
+    before = store.latest()
     records = records_of_day(snaps, d).persist()
-    run_ts = run_timestamp or dt.datetime(d.year, d.month, d.day, tzinfo=dt.UTC)
-    t = tables(spark, root)
-    for name, table in t.items():
-        table.ensure(reset=recreate and name in CURRENT_TABLES)
+    run_at = run_timestamp or dt.datetime(d.year, d.month, d.day, tzinfo=dt.UTC)
+    changes, swept = {}, {}
+    if mode != "history":
+        start = Commit() if recreate else before
+        for name, new in (("server_packages", current_package_rows(records, d)), ("servers", current_servers(records, d))):
+            old = store.read(name, start)
+            changes[name] = upserted(old, new, CURRENT_KEYS[name], d, sweep)
+            if sweep:
+                other = old.where(F.col("snapshot_date") != F.lit(d))
+                swept[name] = other.join(new.select(CURRENT_KEYS[name]), CURRENT_KEYS[name], "left_anti").count()
+    if mode != "current":
+        part = f"day={run_at:%Y-%m-%d}/run={run_at:%H%M%S}"
+        changes |= {f"{name}/{part}": rows for name, rows in history_rows(records, F.lit(run_at).cast("timestamp"), history_detail).items()}
+    oldest = d - dt.timedelta(days=retention_days) if retention_days and mode != "current" else dt.date.min
+    after = store.commit(changes, before, info={"day": d}, keep=lambda part: (_day_of(part) or dt.date.max) >= oldest)
+    unreadable = entries_with_reason(records).where(F.col("reason").isNotNull()).count()
     outcome = []
-    if mode in ("current", "both"):
-        packages = current_package_rows(records, d)
-        old = t["server_packages"].read()
-        upserted = old.join(packages.select("id"), "id", "left_anti").unionByName(packages)
-        swept = upserted.where(~F.col("snapshot_date").eqNullSafe(F.lit(d))).count()
-        version = t["server_packages"].latest_version() + 1
-        t["server_packages"].commit(upserted.where(F.col("snapshot_date") == F.lit(d)), version, {"day": d})
-        outcome.append(("server_packages", packages.count(), 0, swept))
-        servers = current_servers(records, d)
-        old_servers = t["servers"].read()
-        keyed = old_servers.where(F.col("uuid").isNotNull()).join(
-            servers.where(F.col("uuid").isNotNull()).select("uuid"), "uuid", "left_anti")
-        merged = keyed.unionByName(servers)
-        swept_servers = merged.where(~F.col("snapshot_date").eqNullSafe(F.lit(d))).count()
-        t["servers"].commit(merged.where(F.col("snapshot_date") == F.lit(d)),
-                            t["servers"].latest_version() + 1, {"day": d})
-        outcome.append(("servers", servers.count(), 0, swept_servers))
-    if mode in ("history", "both"):
-        keep_from = d - dt.timedelta(days=retention_days) if retention_days else None
-        ts = F.lit(run_ts).cast("timestamp").alias("run_timestamp")
-        rollup = ownership_rollup(records).select(*ROLLUP_KEYS, "server_count", "package_count",
-                                                  "unique_package_count", ts)
-        server_docs = server_documents(records).select(
-            *SERVER_FIELDS, F.col("package_count").cast("int").alias("package_count"), "extra_packages", ts)
-        targets = [("inventory_history_rollup", rollup), ("servers_history", server_docs)]
-        if history_detail:
-            detail = package_entries(records, keep=SERVER_FIELDS).select(
-                *SERVER_FIELDS, "pkg_name", "version", "release", "arch",
-                install_time_utc(F.col("installtime_raw")).alias("installtime"), ts)
-            targets.append(("server_packages_history", detail))
-        for name, rows in targets:
-            table = t[name]
-            table.commit(_history_version(table, rows, run_ts, keep_from), table.latest_version() + 1, {"day": d})
-            outcome.append((name, rows.count(), 0, 0))
+    for part in changes:
+        name = part.split("/")[0]
+        rows = spark.read.schema(DOCUMENT_TABLES[name]).parquet(after.parts[part])
+        if name in CURRENT_KEYS:
+            rows = rows.where(F.col("snapshot_date") == F.lit(d))
+        outcome.append((name, rows.count(), 0 if name == "inventory_history_rollup" else unreadable, swept.get(name, 0)))
     records.unpersist()
     return spark.createDataFrame(outcome, OUTCOME)
 
 
 def write_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted, rejected and swept counts per target table for a load of the newest snapshot."""
+    """Counts per target table for a load of the newest snapshot into new tables."""
     return load_inventory(spark, base_dir, new_work_dir(spark, "load"), mode="both", history_detail=True)
-

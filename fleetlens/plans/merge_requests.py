@@ -361,14 +361,12 @@ def mr_table(spark: SparkSession, root: str):
 def upsert_merge_request_table(spark: SparkSession, typed_rows: DataFrame, root: str, run: int | None = None) -> None:
     """Upsert typed report rows into the stored table: matched rows take every column, none are deleted.
 
-    The table is created (empty, with non-null keys) if absent; each call
-    commits one new version, numbered ``run`` if given.
+    Each call commits one new version, numbered ``run`` if given; the first one creates the table.
     """
     table = mr_table(spark, root)
-    table.ensure()
-    latest = table.latest_version()
+    latest = table.latest_version() or 0
     merged = upsert_by_key(table.read(latest), typed_rows.select(*MR_TABLE_SCHEMA.fieldNames()), mr.MR_KEYS)
-    table.commit(merged, run if run is not None else latest + 1, {"rows": "typed report"})
+    table.commit(merged, run if run is not None else latest + 1)
 
 
 def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects: Sequence[str] | None = None,

@@ -117,8 +117,18 @@ MR_APPROVALS = T.StructType([
     T.StructField("approved_by", T.ArrayType(T.StructType([T.StructField("user", USER)]))),
 ])
 
+# Inventory files as delivered, their text not parsed yet.
+INVENTORY_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 INPUT_TABLES = {
     "fleet_snapshots": FLEET_SNAPSHOTS,
+    "inventory_files": INVENTORY_FILES,
     "server_registry": SERVER_REGISTRY,
     "inventory_runs": INVENTORY_RUNS,
     "drift_buckets": DRIFT_BUCKETS,
@@ -158,3 +168,30 @@ CURRENT_PACKAGE_COLUMNS = [
 
 SERVER_FIELDS = ["uuid", "naam", "group", "email", "owner", "sl", "managed"]
 ROLLUP_KEYS = ["group", "owner", "email", "sl", "managed"]
+
+# The document tables: one current row per package and server, and what each run reported.
+CURRENT_PACKAGES = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("uuid", T.StringType()),
+    T.StructField("naam", T.StringType()), T.StructField("group", T.StringType()),
+    T.StructField("email", T.StringType()), T.StructField("owner", T.StringType()),
+    T.StructField("sl", T.StringType()), T.StructField("managed", T.BooleanType()),
+    T.StructField("pkg_name", T.StringType()), T.StructField("version", T.StringType()),
+    T.StructField("release", T.StringType()), T.StructField("arch", T.StringType()),
+    T.StructField("installtime", T.TimestampType()), T.StructField("snapshot_date", T.DateType()),
+])
+_SERVER = [T.StructField(c, T.BooleanType() if c == "managed" else T.StringType()) for c in SERVER_FIELDS]
+CURRENT_SERVERS = T.StructType([*_SERVER, T.StructField("package_count", T.IntegerType()),
+                                T.StructField("snapshot_date", T.DateType()),
+                                T.StructField("extra_packages", T.ArrayType(PARSED_PACKAGE))])
+ROLLUP_HISTORY = T.StructType([
+    *[T.StructField(c, T.BooleanType() if c == "managed" else T.StringType()) for c in ROLLUP_KEYS],
+    T.StructField("server_count", T.LongType()), T.StructField("package_count", T.LongType()),
+    T.StructField("unique_package_count", T.LongType()), T.StructField("run_timestamp", T.TimestampType())])
+SERVER_HISTORY = T.StructType([f for f in CURRENT_SERVERS.fields if f.name != "snapshot_date"]
+                              + [T.StructField("run_timestamp", T.TimestampType())])
+PACKAGE_HISTORY = T.StructType([f for f in CURRENT_PACKAGES.fields if f.name not in ("id", "snapshot_date")]
+                               + [T.StructField("run_timestamp", T.TimestampType())])
+DOCUMENT_TABLES = {
+    "servers": CURRENT_SERVERS, "server_packages": CURRENT_PACKAGES, "inventory_history_rollup": ROLLUP_HISTORY,
+    "servers_history": SERVER_HISTORY, "server_packages_history": PACKAGE_HISTORY,
+}

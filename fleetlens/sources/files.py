@@ -11,33 +11,54 @@ Lines files (one record per line) split freely and are read with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.schemas import DRIFT_BUCKETS, MERGE_REQUESTS, MR_APPROVALS, SERVER_RECORD
+from fleetlens.schemas import DRIFT_BUCKETS, FLEET_SNAPSHOTS, MERGE_REQUESTS, MR_APPROVALS, SERVER_RECORD
 
 # Delivered inventory file names carry the snapshot date: <site>/inventory_YYYYMMDD.json
 SNAPSHOT_NAME = r"inventory_([0-9]{8})\.json$"
 
 
+def server_records(body: Column) -> Column:
+    """The server records in a delivered file's text, or null unless the text is one JSON array of objects.
+
+    Spark's parser stops after the first value and takes a lone object for an array. So the text is parsed as a field
+    of an object, and must also count as one element of an array: text after the array breaks one or the other.
+    """
+    schema = T.StructType([T.StructField("records", T.ArrayType(SERVER_RECORD))])
+    wrapped = F.concat(F.lit('{"records":'), body, F.lit("}"))
+    records = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})["records"]
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(single & ~F.exists(records, lambda r: r.isNull()), records)
+
+
+def exploded_records(files: DataFrame) -> DataFrame:
+    """One row per element of ``records``, with its place in the file and the file's other columns."""
+    others = [c for c in files.columns if c != "records"]
+    rows = files.select(*others, F.posexplode("records").alias("record_no", "r"))
+    return rows.select(*others, F.col("record_no").cast("bigint"), "r.*")
+
+
 def read_inventory_files(spark: SparkSession, root: str, pattern: str = "*/inventory_*.json") -> DataFrame:
     """Delivered JSON-array inventory files under ``root`` as snapshot rows.
 
     ``source_file`` is ``site/file``, ``record_no`` the element's position,
     ``snapshot_date`` comes from the file name and ``received_at`` is the
-    file's modification time.
+    file's modification time. A file that is not a JSON array of objects, such
+    as one cut off in transfer, stops the job and is named in the error.
     """
     files = (spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/{pattern}")
              .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("received_at")))
-    parsed = files.select(
+    unreadable = F.raise_error(F.concat(F.lit("not a JSON array of objects: "), "path"))
+    parsed = exploded_records(files.select(
         F.substring_index("path", "/", -2).alias("source_file"),
-        F.posexplode(F.from_json("value", T.ArrayType(SERVER_RECORD))).alias("record_no", "r"),
-        "received_at")
+        F.coalesce(server_records(F.col("value")), unreadable.cast(T.ArrayType(SERVER_RECORD))).alias("records"),
+        "received_at"))
     day = F.to_date(F.regexp_extract("source_file", SNAPSHOT_NAME, 1), "yyyyMMdd")
-    return parsed.select("source_file", F.col("record_no").cast("bigint"), "r.*", day.alias("snapshot_date"),
-                         "received_at")
+    return parsed.withColumn("snapshot_date", day).select(*FLEET_SNAPSHOTS.fieldNames())
 
 
 def read_inventory_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,7 +20,7 @@ def _write(spark, folder, rows):
 
 
 def _ids(spark, root):
-    return sorted(r.id for r in jobs.tables(spark, root)["server_packages"].read().collect())
+    return sorted(r.id for r in jobs.inventory_store(spark, root).read("server_packages").collect())
 
 
 @pytest.fixture
@@ -58,11 +58,12 @@ def test_history_replay_replaces_its_run_and_retention_drops_old_days(spark, tmp
         folders.append(folder)
     jobs.load_inventory(spark, folders[0], root, mode="history")
     jobs.load_inventory(spark, folders[0], root, mode="history")  # replayed run
-    history = jobs.tables(spark, root)["inventory_history_rollup"]
-    assert history.read().count() == 1
+    store = jobs.inventory_store(spark, root)
+    assert store.read("inventory_history_rollup").count() == 1
     jobs.load_inventory(spark, folders[1], root, mode="history")
     jobs.load_inventory(spark, folders[2], root, mode="history", retention_days=15)
-    days = sorted(r.run_timestamp.date() for r in history.read().collect())
+    assert store.read("servers_history").count() == 2
+    days = sorted(r.run_timestamp.date() for r in store.read("inventory_history_rollup").collect())
     assert days == [dt.date(2026, 11, 11), dt.date(2026, 11, 21)]
 
 
@@ -71,7 +72,7 @@ def test_dry_run_writes_nothing(spark, tmp_path, run_at):
     _write(spark, folder, [("s/f", 0, "A", PKG_A, dt.date(2026, 11, 1), run_at)])
     summary = jobs.load_inventory(spark, folder, root, dry_run=True).collect()
     assert summary[0].servers == 1 and summary[0].package_rows == 1
-    assert jobs.tables(spark, root)["servers"].latest_version() is None
+    assert jobs.inventory_store(spark, root).latest().version == 0
 
 
 def test_relational_import_commits_consistent_tables(spark, small_dir, tmp_path):
@@ -80,9 +81,10 @@ def test_relational_import_commits_consistent_tables(spark, small_dir, tmp_path)
     from fleetlens.plans import relational
     root = str(tmp_path / "relational")
     counts = {r.table: r.rows for r in relational.import_run(spark, small_dir, root).collect()}
-    from fleetlens.operators.tables import VersionedTable
+    from fleetlens.operators.tables import TableStore
     from fleetlens.schemas import RELATIONAL_SCHEMAS
-    tables = {name: VersionedTable(spark, f"{root}/{name}", RELATIONAL_SCHEMAS[name]).read(1) for name in counts}
+    store = TableStore(spark, root, RELATIONAL_SCHEMAS)
+    tables = {name: store.read(name) for name in counts}
     expected = {r.id for r in relational.import_inventory_relational(spark, small_dir).collect()}
     assert {r.id for r in tables["servers"].collect()} == expected
     links, versions = tables["server_packages"], tables["package_versions"]
@@ -117,7 +119,7 @@ def test_stored_merge_request_table_matches_two_upsert_runs(spark, small_dir, tm
     stored = mrq.mr_table(spark, root).read()
     expected = [tuple(r) for r in mrq.upsert_merge_requests(spark, small_dir).collect()]
     assert_same_rows(stored, expected, "stored merge-request table")
-    assert mrq.mr_table(spark, root).latest_version() == 3
+    assert mrq.mr_table(spark, root).latest_version() == 2
 
 
 def test_report_job_upserts_when_asked(spark, small_dir, tmp_path):
@@ -133,5 +135,26 @@ def test_recreating_the_current_tables_keeps_history(spark, tmp_path, run_at):
     _write(spark, folder, [("s/f1", 0, "A", PKG_A, dt.date(2026, 11, 1), run_at)])
     jobs.load_inventory(spark, folder, root, mode="both")
     jobs.load_inventory(spark, folder, root, mode="current", recreate=True)
-    assert jobs.tables(spark, root)["servers_history"].read().count() == 1
+    assert jobs.inventory_store(spark, root).read("servers_history").count() == 1
     assert _ids(spark, root) == ["A_pa_1_1.el8_x86_64"]
+
+
+def test_a_later_day_leaves_earlier_history_files_alone_and_counts_rejects(spark, tmp_path, run_at):
+    root, store = str(tmp_path / "tables"), jobs.inventory_store(spark, str(tmp_path / "tables"))
+    unreadable = [("pc", "1", "1", "noarch", "yesterday")]
+    for i, packages in enumerate((PKG_A, unreadable)):
+        _write(spark, str(tmp_path / f"day{i}"), [("s/f", 0, "A", packages, dt.date(2026, 11, 1 + i), run_at)])
+    jobs.load_inventory(spark, str(tmp_path / "day0"), root, history_detail=True)
+    first = {k: v for k, v in store.latest().parts.items() if "day=" in k}
+    out = {r.target: r for r in jobs.load_inventory(spark, str(tmp_path / "day1"), root, history_detail=True).collect()}
+    assert first.items() <= store.latest().parts.items() and len(first) == 3
+    assert out["server_packages"].accepted == 1 and out["server_packages"].rejected == 1
+    assert store.read("server_packages_history").count() == 2
+
+
+def test_without_a_sweep_rows_of_other_dates_stay(spark, tmp_path, run_at):
+    root = str(tmp_path / "tables")
+    for i, (uuid, packages) in enumerate((("A", PKG_A), ("B", PKG_B))):
+        _write(spark, str(tmp_path / f"day{i}"), [("s/f", 0, uuid, packages, dt.date(2026, 11, 1 + i), run_at)])
+        jobs.load_inventory(spark, str(tmp_path / f"day{i}"), root, mode="current", sweep=False)
+    assert _ids(spark, root) == ["A_pa_1_1.el8_x86_64", "B_pb_2_None_noarch"]
