@@ -27,11 +27,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return mixing.mix_sources(docs)
+    """The documents with their positions in the mixed stream, which the sequences follow."""
+    return mixing.source_positions(docs).drop("block").orderBy("slot", "place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, order=["slot", "place"])
 
 
 STAGES = [

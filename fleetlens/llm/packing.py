@@ -5,6 +5,9 @@ full sequences, with the remainder as its first piece; shorter ones stay whole.
 own. All others go to the open sequence that they fill best. The open sequences sit in a bitset keyed by free space,
 so finding the tightest one is a bit operation, and when too many are open, the fullest closes first.
 
+Documents that come in a meaningful order are packed along it: sequence ids rise with the order, and a sequence closes
+for good once ORDERED_REACH others have been started after it, so no document moves further ahead than that.
+
 Null and empty texts are packed as a lone end-of-document id; repeated rows are packed as often as they occur; an
 empty table gives an empty result. Columns other than the id and the text are ignored.
 """
@@ -14,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +33,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OPEN_SEQUENCES = 4096
+#: How many sequences back a document may be put when documents are packed in order.
+ORDERED_REACH = 256
 PIECES_PER_TASK = 1_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -43,37 +48,54 @@ def _encoder(ranks_path: str) -> Callable[[str], list[int]]:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def tokenize_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of every document: its place in the document, its length and a checksum of its ids."""
+def tokenize_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                    order: Sequence[str] = ()) -> DataFrame:
+    """One row per piece of every document: its place in the document, its length and a checksum of its ids.
+
+    The whole-number columns named in `order` are kept as `order_0`, `order_1` and so on.
+    """
     width = 4 * sequence_tokens
+    places = [F.col(name).cast("long").alias(f"order_{k}") for k, name in enumerate(order)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks_path)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for row, text in enumerate(batch.column("text")):
                 ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4").tobytes()
                 cuts = [0, *range(len(ids) % width or min(width, len(ids)), len(ids) + 1, width)]
-                rows += [(doc_id, k, a // 4, (b - a) // 4, zlib.crc32(ids[a:b]))
+                rows += [(row, k, a // 4, (b - a) // 4, zlib.crc32(ids[a:b]))
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            columns = [list(c) for c in zip(*rows)] or [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            own, *columns = [list(c) for c in zip(*rows)] or [[]] * 5
+            own = pa.array(own, pa.int64())
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(own), *[pa.array(c, k) for c, k in zip(columns, kinds)],
+                 *[batch.column(f"order_{k}").take(own) for k in range(len(order))]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *[f"order_{k}" for k in range(len(order))]])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    schema = PIECE_SCHEMA + "".join(f", order_{k} long" for k in range(len(order)))
+    return docs.select("doc_id", "text", *places).mapInArrow(cut, schema)
 
 
 class OpenSequences:
-    """A bounded set of partly filled sequences; `place` puts a piece where it leaves the least room."""
+    """A bounded set of partly filled sequences; `place` puts a piece where it leaves the least room.
 
-    def __init__(self, size: int, most_open: int):
+    With a `reach`, a sequence also closes once so many others have been started after it.
+    """
+
+    def __init__(self, size: int, most_open: int, reach: int | None = None):
         self.size, self.most_open, self.count, self.started = size, most_open, 0, 0
+        self.reach, self.space_of = reach, {}
         self.free_spaces = 0
         self.by_space: list[list[int]] = [[] for _ in range(size + 1)]
 
-    def _take(self, space: int) -> int:
-        sequence = self.by_space[space].pop()
+    def _take(self, space: int, sequence: int | None = None) -> int:
+        if sequence is None:
+            sequence = self.by_space[space].pop()
+        else:
+            self.by_space[space].remove(sequence)
+        self.space_of.pop(sequence)
         if not self.by_space[space]:
             self.free_spaces &= ~(1 << space)
         self.count -= 1
@@ -88,9 +110,12 @@ class OpenSequences:
         else:
             space, sequence = self.size, self.started
             self.started += 1
+            if self.reach is not None and (late := sequence - self.reach) in self.space_of:
+                self._take(self.space_of[late], late)
         left = space - length
         if left:
             self.by_space[left].append(sequence)
+            self.space_of[sequence] = left
             self.free_spaces |= 1 << left
             self.count += 1
             if self.count > self.most_open:
@@ -102,33 +127,41 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
                 pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
     """Add `sequence_id` and `offset` to every piece; `pieces` must be materialised, since it is counted first.
 
-    Pieces are dealt to tasks of about `pieces_per_task`, in an order that depends on their content alone, so a
-    task that runs again packs the same way.
+    Pieces are dealt to tasks of about `pieces_per_task`. Each task takes a stretch of the order that the pieces carry;
+    without one, the order depends on their content alone. Either way, a task that runs again packs the same way.
     """
     tasks = 1 + pieces.count() // pieces_per_task
-    shuffled = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id", "piece"), "ids_crc32")
+    order = [name for name in pieces.columns if name.startswith("order_")]
+    if order:
+        along = [*order, "doc_id", "piece"]
+        dealt = pieces.repartitionByRange(tasks, *along).sortWithinPartitions(*along).drop(*order)
+    else:
+        dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id", "piece"), "ids_crc32")
+    reach = ORDERED_REACH if order else None
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_now = OpenSequences(sequence_tokens, open_sequences)
+        open_now = OpenSequences(sequence_tokens, open_sequences, reach)
         for batch in batches:
             placed = np.array([open_now.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0]), pa.array(placed[:, 1])],
                                              [*batch.schema.names, "number", "offset"])
 
-    packed = shuffled.withColumn("task", F.spark_partition_id()).mapInArrow(
+    packed = dealt.withColumn("task", F.spark_partition_id()).mapInArrow(
         pack, PIECE_SCHEMA + ", task int, number long, offset long")
     sequence = F.col("task").cast("long") * F.lit(1 << 40) + F.col("number")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence.alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Token pieces of all documents with their places in packed sequences.
 
+    `order` names whole-number columns that put the documents in order; sequence ids then rise along it.
+
     `tokenizer_dir` holds the vocabulary's rank file and must be readable on every executor; it defaults to the
     folder that TOKENIZER_DIR names.
     """
     ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack_pieces(settled(tokenize_pieces(docs, ranks_path)))
+    return pack_pieces(settled(tokenize_pieces(docs, ranks_path, order=order)))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 import zlib
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -41,5 +42,20 @@ def test_best_fit_takes_the_tightest_and_closes_the_fullest():
     assert [open_now.place(n) for n in (6, 8, 2, 4)] == [(0, 0), (1, 0), (0, 6), (2, 0)]
 
 
+def test_a_sequence_closes_when_the_order_has_moved_on():
+    open_now = OpenSequences(10, 9, reach=2)
+    assert [open_now.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (3, 0), (3, 4)]
+
+
+def test_sequences_follow_the_mixed_stream(make_docs, tokenizer_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    docs = make_docs(*[("one two three " * 100, "a")] * 1500, *[("four five six " * 100, "b")] * 1500)
+    mixed = corpus_pipeline.mix_sources(docs.sparkSession, docs, "").localCheckpoint()
+    packed = corpus_pipeline.pack_sequences(docs.sparkSession, mixed, "").collect()
+    stream = [r["doc_id"] for r in mixed.orderBy("slot", "place").collect()]
+    assert [r["doc_id"] for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"]))] == stream
+    assert len(packed) == 3000
+
+
 def test_no_documents(make_docs, tokenizer_dir):
     assert pack_documents(make_docs("x").limit(0), tokenizer_dir).count() == 0
