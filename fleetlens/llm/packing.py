@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -29,9 +30,13 @@ from fleetlens.llm.tables import read_documents, settled
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+TOKENIZER_FILE = "byte_bpe_50k.json"
+#: The same vocabulary as ranks.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 10_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 OPEN_SEQUENCES = 4096
 #: How many sequences back a document may be put when documents are packed in order.
 ORDERED_REACH = 256
@@ -40,15 +45,29 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks_path: str) -> Callable[[str], list[int]]:
-    """The tokenizer of a rank file, loaded once per worker process."""
+def _encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
+    """The vocabulary's tokenizer, loaded once per worker process.
+
+    tiktoken gives the same ids in less time, but knows no added tokens and fails on very long runs of white space.
+    Texts that hold either go to the tokenizer itself.
+    """
     import tiktoken
-    with open(ranks_path, "rb") as lines:
+    from tokenizers import Tokenizer
+    with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    quick = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, TOKENIZER_FILE))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or (len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
+            return tokenizer.encode(text).ids
+        return quick.encode_ordinary(text)
+
+    return encode
 
 
-def tokenize_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
+def tokenize_pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS,
                     order: Sequence[str] = ()) -> DataFrame:
     """One row per piece of every document: its place in the document, its length and a checksum of its ids.
 
@@ -58,7 +77,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQ
     places = [F.col(name).cast("long").alias(f"order_{k}") for k, name in enumerate(order)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_path)
+        encode = _encoder(tokenizer_dir)
         for batch in batches:
             rows: list[tuple] = []
             for row, text in enumerate(batch.column("text")):
@@ -157,11 +176,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Seq
 
     `order` names whole-number columns that put the documents in order; sequence ids then rise along it.
 
-    `tokenizer_dir` holds the vocabulary's rank file and must be readable on every executor; it defaults to the
+    `tokenizer_dir` holds the vocabulary's two files and must be readable on every executor; it defaults to the
     folder that TOKENIZER_DIR names.
     """
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack_pieces(settled(tokenize_pieces(docs, ranks_path, order=order)))
+    return pack_pieces(settled(tokenize_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], order=order)))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

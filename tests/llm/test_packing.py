@@ -35,6 +35,18 @@ def test_pieces_match_the_tokenizer_and_fill_sequences_without_gaps(make_docs, t
         assert at <= 1024
 
 
+def test_added_tokens_and_long_white_space_are_encoded_as_the_tokenizer_does(make_docs, tokenizer_dir):
+    # Made up for the test: an added token inside a text, and runs of white space as broken files have them.
+    texts = ["one<|endoftext|>two", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    rows = pack_documents(make_docs(*texts), tokenizer_dir).collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text).ids, END_ID], "<u4")
+        own = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["piece"])
+        assert sum(r["length"] for r in own) == len(ids)
+        assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) for r in own)
+
+
 def test_best_fit_takes_the_tightest_and_closes_the_fullest():
     open_now = OpenSequences(10, 2)
     assert [open_now.place(n) for n in (6, 7, 3, 4)] == [(0, 0), (1, 0), (1, 7), (0, 6)]
