@@ -2,9 +2,9 @@
 
 The documents of a source are cut into blocks. A source with weight w (a share of the stream) owes its i-th block
 between slot i / w (release) and slot (i + 1) / w (deadline). Filling each slot with the released block whose deadline
-comes first keeps every source within one block of its exact share at all times. The schedule repeats after as many
-slots as the whole-number weights add up to, so one short cycle describes a stream of any length. When a source has no
-blocks left, the others go on in their own proportions, so no document is dropped or repeated.
+comes first keeps every source within one block of its exact share at all times. Weights are never rounded, so this
+holds for a stream of any length. When a source has no blocks left, the others go on in their own proportions, so no
+document is dropped or repeated.
 
 A null source is a source of its own; repeated rows are placed as often as they occur; an empty table gives an empty
 result. Sources without a given weight are weighted by the square root of their size.
@@ -13,74 +13,84 @@ result. Sources without a given weight are weighted by the square root of their
 from __future__ import annotations
 
 import math
+from fractions import Fraction
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import numbered_within, read_documents
 
 BLOCK_ROWS = 64
-#: Whole-number weights are scaled to about this sum, the length of a schedule's cycle.
-CYCLE_SLOTS = 1000
+#: A schedule of at most so many blocks is sent to all executors whole.
+BROADCAST_BLOCKS = 1_000_000
 NO_SOURCE = "(none)"
 
 
-def fair_cycle(weights: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in one cycle of sum(weights) slots, by earliest deadline among released blocks."""
+def fair_cycle(weights: dict[str, int], length: int | None = None) -> dict[str, list[int]]:
+    """Slots of each source among the first `length`, by earliest deadline among released blocks.
+
+    The schedule repeats after sum(weights) slots, which is the length if none is given.
+    """
     total = sum(weights.values())
     slots: dict[str, list[int]] = {source: [] for source in weights}
-    for slot in range(total):
-        released = [s for s, w in weights.items() if len(slots[s]) < w and len(slots[s]) * total // w <= slot]
-        due = min(released, key=lambda s: (-(-(len(slots[s]) + 1) * total // weights[s]), s))
+    waiting, released = [(0, source) for source in sorted(weights)], []
+    for slot in range(total if length is None else length):
+        while waiting and waiting[0][0] <= slot:
+            source = heappop(waiting)[1]
+            heappush(released, (-(-(len(slots[source]) + 1) * total // weights[source]), source))
+        due = heappop(released)[1]
         slots[due].append(slot)
+        heappush(waiting, (len(slots[due]) * total // weights[due], due))
     return slots
 
 
-def schedule(blocks: dict[str, int], weights: dict[str, int]) -> list[dict]:
-    """Phases of the stream: who takes part, where each phase starts, and its cycle.
+def schedule(blocks: dict[str, int], weights: dict[str, int]) -> dict[str, list[int]]:
+    """The slot of every block of each source.
 
-    A phase ends with the last block of a source. Each entry tells for one source and phase: `first` and `last`
-    (exclusive), its blocks in the phase; `begin`, the phase's first slot; `slots`, its slots in a cycle; `cycle`.
+    The stream has phases, each of which ends with the last block of a source. Sources of weight 0 come last.
     """
-    done = dict.fromkeys(blocks, 0)
-    begin, phases = 0, []
-    while active := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
-        cycle, total = fair_cycle(active), sum(active.values())
-        last_slot = {s: (left - 1) // w * total + cycle[s][(left - 1) % w]
-                     for s, w in active.items() if (left := blocks[s] - done[s])}
-        length = min(last_slot.values()) + 1
-        for s, w in active.items():
-            taken = length // total * w + sum(slot < length % total for slot in cycle[s])
-            phases.append({"source": s, "first": done[s], "last": done[s] + taken, "begin": begin,
-                           "cycle": total, "slots": cycle[s]})
-            done[s] += taken
+    placed: dict[str, list[int]] = {source: [] for source in blocks}
+    begin = 0
+    while left := {s: n - len(placed[s]) for s, n in blocks.items() if n > len(placed[s])}:
+        active = {s: weights[s] for s in left if weights[s]} or dict.fromkeys(left, 1)
+        total = sum(active.values())
+        slots = fair_cycle(active, min(-(-left[s] * total // w) for s, w in active.items()))
+        length = 1 + min(own[left[s] - 1] for s, own in slots.items() if len(own) >= left[s])
+        for source, own in slots.items():
+            placed[source] += [begin + slot for slot in own if slot < length]
         begin += length
-    return phases
+    return placed
+
+
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the same proportions."""
+    exact = {source: Fraction(weight) for source, weight in weights.items()}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * scale) for source, weight in exact.items()}
 
 
 def source_positions(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add `block` (of its source), `slot` (of the block in the stream) and `place` (in the block) to every document.
 
-    The driver handles one row per source. `weights` gives target shares by source name; any scale will do.
+    The driver handles one number per block. `weights` gives target shares by source name; any scale will do.
     """
     named = docs.withColumn("source_name", F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE)))
     counts = {r["source_name"]: r["count"] for r in named.groupBy("source_name").count().collect()}
     wanted = {s: float((weights or {}).get(s, math.sqrt(n))) for s, n in sorted(counts.items())}
-    scale = CYCLE_SLOTS / (sum(wanted.values()) or 1)
-    shares = {s: max(1, round(w * scale)) for s, w in wanted.items()}
-    phases = schedule({s: -(-n // block_rows) for s, n in counts.items()}, shares)
-    plan = docs.sparkSession.createDataFrame(
-        [(p["source"], p["first"], p["last"], p["begin"], p["cycle"], p["slots"]) for p in phases],
-        "source_name string, first long, last long, begin long, cycle long, slots array<long>")
-    numbered = numbered_within(named, "source_name", "number")
-    block = (F.col("number") / block_rows).cast("long")
-    turn, width = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("begin") + F.floor(turn / width) * F.col("cycle") + F.element_at("slots", (turn % width + 1).cast("int"))
-    return (numbered.withColumn("block", block).withColumn("place", (F.col("number") % block_rows).cast("int"))
-            .join(F.broadcast(plan.withColumnRenamed("source_name", "planned")),
-                  (F.col("source_name") == F.col("planned")) & (F.col("block") >= F.col("first"))
-                  & (F.col("block") < F.col("last")))
-            .withColumn("slot", slot.cast("long"))
+    slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, whole_weights(wanted))
+    sizes = np.array([len(own) for own in slots.values()], np.int64)
+    plan = docs.sparkSession.createDataFrame(pa.table({
+        "planned": pa.array(list(slots), pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+        "block": pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]), pa.int64()),
+        "slot": pa.array([slot for own in slots.values() for slot in own], pa.int64())}))
+    plan = F.broadcast(plan) if sizes.sum() <= BROADCAST_BLOCKS else plan
+    numbered = numbered_within(named, "source_name", "number").withColumn(
+        "own_block", (F.col("number") / block_rows).cast("long"))
+    return (numbered.withColumn("place", (F.col("number") % block_rows).cast("int"))
+            .join(plan, (F.col("source_name") == F.col("planned")) & (F.col("own_block") == F.col("block")))
             .select(*docs.columns, "block", "slot", "place"))
 
 

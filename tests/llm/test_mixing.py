@@ -1,6 +1,6 @@
 from fractions import Fraction
 
-from fleetlens.llm.mixing import fair_cycle, mix_sources, source_positions
+from fleetlens.llm.mixing import fair_cycle, mix_sources, schedule, source_positions, whole_weights
 
 
 def test_every_source_stays_within_one_block_of_its_share():
@@ -14,6 +14,19 @@ def test_every_source_stays_within_one_block_of_its_share():
             assert abs(taken - Fraction(weights[source] * (slot + 1), total)) < 1
 
 
+def test_long_streams_keep_to_uneven_weights():
+    sizes = {"large": 46_875, "rare": 40, **{f"s{k}": 5_469 for k in range(19)}}
+    weights = {s: n ** 0.5 for s, n in sizes.items()} | {"rare": 0.0001}
+    slots, total = schedule(sizes, whole_weights(weights)), sum(map(Fraction, weights.values()))
+    assert sorted(slot for own in slots.values() for slot in own) == list(range(sum(sizes.values())))
+    first_end = min(own[-1] for own in slots.values())
+    for source, own in slots.items():
+        share = Fraction(weights[source]) / total
+        assert all(k - 1 < share * slot and share * (slot + 1) < k + 2
+                   for k, slot in enumerate(own) if slot <= first_end)
+        assert abs(sum(slot <= first_end for slot in own) - share * (first_end + 1)) < 1
+
+
 def test_all_documents_are_placed_once_and_sources_alternate(make_docs):
     docs = make_docs(*[("t", "a")] * 60, *[("t", "b")] * 20, *[("t", None)] * 10)
     rows = source_positions(docs, {"a": 2, "b": 1, "(none)": 1}, block_rows=5).collect()
