@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, joined_up
 from fleetlens.llm.shingles import shingle_sets
-from fleetlens.llm.tables import read_documents, settled
+from fleetlens.llm.tables import read_documents, settled, written
 from fleetlens.llm.textblocks import mix64
 
 SHINGLE_WORDS = 4
@@ -35,6 +35,7 @@ LEAST_PERCENT = 80
 CODES = 18
 HASHES_PER_CODE = 3
 BLOCK_DOCUMENTS = 64
+ROW_KEY = "near_duplicates_row"
 #: Width of the bands of distance from the hub by which documents are put into blocks.
 BAND = 0.05
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, (CODES, HASHES_PER_CODE), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -191,6 +192,10 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
-    """One document of each group of near duplicates; columns stay as they are."""
-    kept = near_duplicate_groups(docs, words).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of near duplicates; columns stay as they are.
+
+    Rows are told apart by a key of their own, written once with them, so null or repeated ids do no harm.
+    """
+    rows = written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "near-duplicates")
+    kept = near_duplicate_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), words).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi").select(*docs.columns)

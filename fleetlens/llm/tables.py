@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlens.session import ensure_checkpoint_dir
+from fleetlens.session import ensure_checkpoint_dir, new_work_dir
 from fleetlens.sources import table_path
 
 
@@ -25,6 +25,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet to a new shared folder; takes less room than `settled` for many rows."""
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def numbered_within(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Number the rows of each group from 0, in a stable mixed order, however large a group is.
 

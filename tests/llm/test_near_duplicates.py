@@ -39,3 +39,10 @@ def test_one_of_each_group_stays(make_docs):
     kept = without_near_duplicates(docs)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3] and kept.columns == docs.columns
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids_count_one_by_one(spark):
+    rows = [(None, "a b c d e f"), (None, "g h i j k l"), (None, None), (None, None), (7, "m n o p q r"),
+            (7, "m n o p q r"), (7, "s t u v w x"), (8, "a b c d e f")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] or "" for r in kept) == ["", "", "a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"]
