@@ -27,10 +27,13 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def window_anchors(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Anchors of all `window`-byte windows of each text, block by block.
 
-    Yields arrays (row, place, first, last, gram, context): the anchor stands at byte `place` of text `row` and serves
-    the windows that start at `first` to `last`. `gram` identifies the anchor's string, and `context` all bytes of
-    these windows with the anchor's place among them. Equal windows have equal anchors at equal places.
+    Yields arrays (row, first, last, split, before, after, context): an anchor of text `row` serves the windows that
+    start at `first` to `last`. `context` identifies all bytes of these windows with the anchor's place among them.
+    Windows that start up to `split` hold the anchor with half a window before it, which `before` identifies; later
+    ones hold it with half a window behind it, which `after` identifies. Equal windows have equal anchors at equal
+    places, so they also agree in that half.
     """
+    half = (window - ANCHOR_BYTES) // 2
     for row, _, data, offsets in byte_blocks(texts):
         if len(data) < window:
             continue
@@ -50,5 +53,8 @@ def window_anchors(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, .
         last = ends[np.searchsorted(ends, first)]
         place, texts_at = places[first], owner[first]
         context = mix64(hashes.slices(first, last + window) + (place - first).astype(np.uint64)) + (last - first).astype(np.uint64)
+        before = hashes.slices(np.maximum(place - half, 0), place + ANCHOR_BYTES)
+        after = hashes.slices(place, np.minimum(place + ANCHOR_BYTES + half, len(data))) + np.uint64(1)
         begin = offsets[texts_at]
-        yield row + texts_at, place - begin, first - begin, last - begin, grams[place], mix64(context)
+        yield (row + texts_at, first - begin, last - begin, place - half - begin, mix64(before), mix64(after),
+               mix64(context))

@@ -6,7 +6,8 @@ never compares texts in pairs:
 * each window of PASSAGE_BYTES bytes is served by an anchor, a short string that its content picks, so equal windows
   have equal anchors. Neighbouring windows share one, which leaves a row for every hundred bytes or so;
 * anchors whose whole surroundings occur again are settled at once;
-* where only the anchor itself occurs again, its windows are compared one by one with the others that it serves.
+* of the others, only those go on that share half a window beside the anchor with another place. Their windows are
+  hashed one by one and counted across the cluster, so an anchor that many texts share is no burden to a single task.
 
 A null text is an empty one, and no string crosses documents. Rows that repeat a doc_id and text are copies of each
 other like any others. An empty table gives an empty result. Other columns are ignored.
@@ -20,90 +21,63 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fleetlens.llm.anchors import window_anchors
-from fleetlens.llm.tables import read_documents, settled
-from fleetlens.llm.textblocks import PrefixHash
+from fleetlens.llm.tables import read_documents, written
+from fleetlens.llm.textblocks import PrefixHash, mix64
 
 PASSAGE_BYTES = 400
-#: Surroundings of anchors that one task compares at a time, on average.
-CONTEXTS_PER_GROUP = 20_000
 
 
 def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
-            for row, place, first, last, gram, context in window_anchors(batch.column("text"), window):
+            for row, first, last, split, *hashes in window_anchors(batch.column("text"), window):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[row]), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
-                     pa.array(gram.view(np.int64)), pa.array(context.view(np.int64))],
-                    ["text_key", "first", "last", "gram", "context"])
+                    [pa.array(keys[row]), *[pa.array(c.astype(np.int32)) for c in (first, last, split)],
+                     *[pa.array(c.view(np.int64)) for c in hashes]],
+                    ["text_key", "first", "last", "split", "before", "after", "context"])
 
-    return texts.mapInArrow(run, "text_key long, first int, last int, gram long, context long")
+    return texts.mapInArrow(
+        run, "text_key long, first int, last int, split int, before long, after long, context long")
 
 
-def _contexts(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """The bytes around each of `places` (text_key, spots), a spot being (first, last, gram)."""
+def _window_hashes(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """A row (text_key, start, hash) for each window that starts within `places` (text_key, first, last)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, first, last, gram, cut = [], [], [], [], []
             for key, text, spots in zip(batch.column("text_key").to_pylist(), batch.column("text"), batch.column("spots")):
-                data = text.cast(pa.binary()).as_py()
-                for spot in spots.as_py():
-                    keys.append(key)
-                    first.append(spot["first"])
-                    last.append(spot["last"])
-                    gram.append(spot["gram"])
-                    cut.append(data[spot["first"]:spot["last"] + window])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-                 pa.array(gram, pa.int64()), pa.array(cut, pa.binary())], ["text_key", "first", "last", "gram", "bytes"])
-
-    return texts.join(places, "text_key").mapInArrow(run, "text_key long, first int, last int, gram long, bytes binary")
-
-
-def repeated_windows(contexts: pa.Table, window: int) -> pa.Table:
-    """Runs (text_key, first, last) of windows that occur more than once among the contexts."""
-    keys, begins = contexts["text_key"].to_numpy(), contexts["first"].to_numpy()
-    counts = contexts["last"].to_numpy() - begins + 1
-    hashes = np.concatenate([
-        PrefixHash(np.frombuffer(b.as_py(), np.uint8)).slices(np.arange(n), np.arange(n) + window)
-        for b, n in zip(contexts["bytes"], counts.tolist())])
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    again = np.zeros(len(hashes) + 1, bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
-    ends = np.cumsum(counts)
-    opens = np.zeros(len(hashes) + 1, bool)
-    opens[[0, *ends[:-1]]] = True
-    starts = np.flatnonzero(again[:-1] & (opens[:-1] | ~np.append(False, again[:-2])))
-    stops = np.flatnonzero(again[:-1] & (np.append(opens[1:-1], True) | ~again[1:]))
-    own = np.searchsorted(ends, starts, side="right")
-    shift = begins[own] - (ends - counts)[own]
-    return pa.table({"text_key": keys[own], "first": (starts + shift).astype(np.int32),
-                     "last": (stops + shift).astype(np.int32)})
+                hashes = PrefixHash(np.frombuffer(text.cast(pa.binary()).as_py(), np.uint8))
+                starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spots.as_py()])
+                found = mix64(hashes.slices(starts, starts + window)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), key, np.int64)), pa.array(starts.astype(np.int32)), pa.array(found)],
+                    ["text_key", "start", "hash"])
+
+    spots = places.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spots"))
+    return texts.join(spots, "text_key").select("text_key", "text", "spots").mapInArrow(
+        run, "text_key long, start int, hash long")
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs more than once. Counts are combined before they meet, however common a key is."""
+    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
 
 def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs (text_key, first, last) of starts of `window`-byte strings that start elsewhere too."""
-    by_gram = Window.partitionBy("gram")
-    by_context = Window.partitionBy("gram", "context")
-    marked = (_anchor_rows(texts, window)
-              .withColumn("copies", F.count("*").over(by_context))
-              .withColumn("number", F.row_number().over(by_context.orderBy("text_key", "first")))
-              .withColumn("mixed", F.min("context").over(by_gram) != F.max("context").over(by_gram))
-              .where("copies > 1 OR mixed").select("text_key", "first", "last", "gram", "copies", "number", "mixed"))
-    marked = settled(marked)
-    places = marked.where("mixed AND number = 1")
-    groups = 1 + places.count() // CONTEXTS_PER_GROUP
-    contexts = _contexts(texts, places.groupBy("text_key").agg(
-        F.collect_list(F.struct("first", "last", "gram")).alias("spots")), window)
-    compared = contexts.groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups))).applyInArrow(
-        lambda group: repeated_windows(group, window), "text_key long, first int, last int")
-    return marked.where("copies > 1").select("text_key", "first", "last").union(compared)
+    anchors = written(_anchor_rows(texts, window), "anchors")
+    contexts = written(anchors.groupBy("context").agg(
+        *[F.first(c).alias(c) for c in anchors.columns if c != "context"]), "contexts")
+    sides = contexts.select("text_key", F.explode(F.array(
+        F.struct(F.col("before").alias("half"), F.col("first"), F.least("last", "split").alias("last")),
+        F.struct(F.col("after").alias("half"), F.greatest("first", F.col("split") + 1).alias("first"), F.col("last")),
+    )).alias("side")).select("text_key", "side.*").where("first <= last")
+    windows = written(_window_hashes(texts, _repeated(sides, "half"), window), "windows")
+    return _repeated(anchors.select("context", "text_key", "first", "last"), "context").drop("context").union(
+        _repeated(windows, "hash").select("text_key", "start", "start"))
 
 
 def _without_runs(data: bytes, runs: list[dict], window: int) -> tuple[bytes, int]:

@@ -33,5 +33,10 @@ def test_kept_bytes_equal_brute_force(make_docs):
     assert found == brute_force(texts, 100)
 
 
+def test_no_task_gathers_all_places_of_a_common_line(make_docs):
+    plan = remove_repeated(make_docs("x" * 50, "y"), window=40)._jdf.queryExecution().toString()
+    assert "FlatMapGroups" not in plan and "Window" not in plan
+
+
 def test_no_documents(make_docs):
     assert remove_repeated(make_docs("x").limit(0)).count() == 0
