@@ -32,10 +32,9 @@ EXPANDED_AT_ONCE = 4
 
 def distances(points: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Squared distances of each query to its own rows of `points`; row -1 is infinitely far."""
-    near = points[rows]
-    squares = np.einsum("qrd,qrd->qr", near, near) - 2 * np.einsum("qrd,qd->qr", near, queries)
-    squares += np.einsum("qd,qd->q", queries, queries)[:, None]
-    return np.where(rows < 0, np.inf, squares)
+    apart = points[rows]
+    apart -= queries[:, None]
+    return np.where(rows < 0, np.inf, np.einsum("qrd,qrd->qr", apart, apart))
 
 
 def beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray,
@@ -70,6 +69,7 @@ def beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entr
 def spread_links(points: np.ndarray, nodes: np.ndarray, far: np.ndarray) -> np.ndarray:
     """Up to LINKS of each row's nodes (nearest first), preferring those not closer to one already chosen."""
     near = points[nodes]
+    near -= near[:, :1].copy()  # small numbers keep close neighbours apart
     squares = np.einsum("qrd,qrd->qr", near, near)
     between = squares[:, :, None] + squares[:, None, :] - 2 * near @ near.transpose(0, 2, 1)
     chosen = np.zeros(nodes.shape, bool)
@@ -93,9 +93,11 @@ def connect(points: np.ndarray, links: np.ndarray, new: np.ndarray, nodes: np.nd
     incoming[np.repeat(np.arange(len(touched)), counts), place] = sources[order]
     both = np.sort(np.concatenate([links[touched], incoming], axis=1), axis=1)
     both[:, 1:][both[:, 1:] == both[:, :-1]] = -1
-    gaps = distances(points, points[touched], both)
-    nearest = np.argsort(gaps, axis=1, kind="stable")[:, :2 * LINKS]
-    links[touched] = spread_links(points, np.take_along_axis(both, nearest, 1), np.take_along_axis(gaps, nearest, 1))
+    for at in range(0, len(touched), INSERTED_AT_ONCE):
+        own, known = touched[at:at + INSERTED_AT_ONCE], both[at:at + INSERTED_AT_ONCE]
+        gaps = distances(points, points[own], known)
+        nearest = np.argsort(gaps, axis=1, kind="stable")[:, :2 * LINKS]
+        links[own] = spread_links(points, np.take_along_axis(known, nearest, 1), np.take_along_axis(gaps, nearest, 1))
 
 
 def build_graph(points: np.ndarray) -> np.ndarray:
@@ -146,7 +148,7 @@ def shard_graphs(blocks: DataFrame) -> DataFrame:
                 number = np.argsort(mixed)[node.ravel()]
                 order = np.lexsort((ids, number))
                 starts = np.searchsorted(number[order], np.arange(len(distinct) + 1))
-                links = build_graph(distinct[mixed].astype(np.float32))
+                links = build_graph(distinct[mixed])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("width")[k:k + 1], batch.column("block")[k:k + 1],
                      *[pa.array([x.tobytes()], pa.binary()) for x in (ids[order], starts, distinct[mixed], links)]],
@@ -160,14 +162,15 @@ def nearest_in_shard(row: dict, query_ids: np.ndarray, queries: np.ndarray, best
     ids, starts = (np.frombuffer(row[c].as_py(), np.int64) for c in ("ids", "starts"))
     vectors = np.frombuffer(row["vectors"].as_py()).reshape(-1, queries.shape[1])
     links = np.frombuffer(row["links"].as_py(), np.int32).reshape(-1, len(vectors), LINKS)
-    points = vectors.astype(np.float32)
     found: list[tuple[np.ndarray, ...]] = []
     for at in range(0, len(queries), INSERTED_AT_ONCE):
         own = queries[at:at + INSERTED_AT_ONCE]
-        nodes, _ = descend(points, links, own.astype(np.float32), 0, SEARCH_BEAM, len(points))
+        nodes, _ = descend(vectors, links, own, 0, SEARCH_BEAM, len(vectors))
         for query_id, query, near in zip(query_ids[at:], own, nodes):
-            near = near[near >= 0][:best + 16]
+            near = near[near >= 0]
             far = np.sqrt(((vectors[near] - query) ** 2).sum(1))
+            close = far <= np.sort(far)[:best + 1][-1]
+            near, far = near[close], far[close]
             reached = [(d, i) for d, n in zip(far, near) for i in ids[starts[n]:min(starts[n + 1], starts[n] + best + 1)]
                        if i != query_id]
             reached = sorted(reached)[:best]

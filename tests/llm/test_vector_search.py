@@ -43,6 +43,21 @@ def test_graph_finds_nine_of_ten_neighbours(spark, vectors):
     assert hits >= 270
 
 
+@pytest.mark.parametrize("spread", [1e-3, 1e-4, 1e-6])
+def test_graph_tells_near_copies_apart(spark, spread):
+    mixed = np.random.default_rng(2)
+    vectors = mixed.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] * (1 + spread * mixed.normal(size=(1000, 64)))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, F.col("vec_id") % 30 == 0, 10).collect()
+    hits = 0
+    for q in range(0, 3000, 30):
+        far = ((vectors - vectors[q]) ** 2).sum(1)
+        far[q] = np.inf
+        hits += len({r["vec_id"] for r in found if r["query_id"] == q} & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 900
+
+
 def test_few_or_no_vectors(spark, vectors):
     few = table(spark, vectors[:3])
     assert nearest_neighbours(few, F.col("vec_id") == 0, 10).count() == 2
