@@ -61,11 +61,13 @@ def periodic_runs(items: np.ndarray, marks: np.ndarray) -> np.ndarray:
     at, period = grid_pairs(items, int(np.diff(marks).max()) - 1)
     # A run agrees with itself, one period on, over at least LEAST_WORDS - 1 words: three of them lie on one side.
     hopeful = _agree(items, at, period, (1, 2)) | _agree(items, at, period, (-1, -2, -3))
+    text = np.searchsorted(marks, at)
+    hopeful &= at + period < marks[np.minimum(text, len(marks) - 1)]
     at, period = at[hopeful], period[hopeful]
     if not len(at):
         return np.zeros((0, 3), np.int64)
     chosen = np.zeros(len(marks) + 1, bool)
-    chosen[np.searchsorted(marks, at)] = True
+    chosen[text[hopeful]] = True
     chosen[-1] = True
     is_mark = np.zeros(len(items), np.int64)
     is_mark[marks] = 1

@@ -1,10 +1,11 @@
 """Runs of repeated phrases against a search of every stretch and period."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlens.llm.common_extensions import CommonExtensions
-from fleetlens.llm.periodic_runs import collapse_runs, run_report
+from fleetlens.llm.periodic_runs import collapse_runs, find_runs, run_report
 
 
 def plain_runs(words):
@@ -54,6 +55,13 @@ def test_runs_equal_a_search_of_all_periods(make_docs):
         assert rows[k]["collapsed"] == plain_collapse(words, expected)
 
 
+def test_texts_that_share_passages_are_searched_apart():
+    numbers = " ".join(map(str, range(400)))
+    texts = pa.array([f"{numbers} {k} a b c d e f g h" for k in range(60)] + ["a b c d e f g h", "x " * 6], pa.binary())
+    found = [runs.tolist() for runs, _ in find_runs(texts)]
+    assert found == [[]] * 61 + [[[0, 6, 1]]]
+
+
 def test_report_names_the_run_with_most_repeats(make_docs):
     report = run_report(collapse_runs(make_docs("a b " * 5 + "c " * 9 + "d " * 9, "plain", None))).orderBy("doc_id").collect()
     assert report[0][1:6] == (3, 10, 9, 1, 9000)
