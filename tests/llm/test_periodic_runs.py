@@ -56,10 +56,11 @@ def test_runs_equal_a_search_of_all_periods(make_docs):
 
 
 def test_texts_that_share_passages_are_searched_apart():
-    numbers = " ".join(map(str, range(400)))
-    texts = pa.array([f"{numbers} {k} a b c d e f g h" for k in range(60)] + ["a b c d e f g h", "x " * 6], pa.binary())
-    found = [runs.tolist() for runs, _ in find_runs(texts)]
-    assert found == [[]] * 61 + [[[0, 6, 1]]]
+    numbers = iter(range(100_000))
+    text = lambda words: " ".join(str(next(numbers)) for _ in range(words))
+    shared = text(300)  # A grid point of the first copy has the second copy one period later.
+    texts = pa.array([text(3600), shared, text(900), shared, text(5000), "x " * 6], pa.binary())
+    assert [runs.tolist() for runs, _ in find_runs(texts)] == [[]] * 5 + [[[0, 6, 1]]]
 
 
 def test_report_names_the_run_with_most_repeats(make_docs):
