@@ -1,6 +1,11 @@
 """Prepare a raw document corpus for training: what reads as no known language goes, one copy of near duplicates stays,
 live credentials are masked, sources are mixed in their target proportions, and the texts are packed into sequences.
 
+The result has a row for each piece of a document, with its token ids; the pieces of a sequence, in order of their offsets,
+are its tokens. Null, empty and letterless texts read as no language and go. Rows may repeat, ids too: exact copies are
+near duplicates. Columns of the documents' own are kept until packing, except `stream_slot` and `stream_place`, which hold
+the mixed order. Without documents there are no sequences.
+
 Each stage is a function of (spark, docs, base_dir). Its result is written as Parquet and read again as the next one's
 documents, so a stage never runs twice and lost executors cost at most one stage.
 """
@@ -8,11 +13,14 @@ documents, so a stage never runs twice and lost executors cost at most one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.llm import language, mixing, near_duplicates, packing, secret_scan
 from fleetlens.llm.tables import read_documents
 from fleetlens.session import new_work_dir
 
+ORDER = ["stream_slot", "stream_place"]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return language.known_language_only(docs)
@@ -28,11 +36,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents with their positions in the mixed stream, which the sequences follow."""
-    return mixing.source_positions(docs).drop("block").orderBy("slot", "place")
+    mixed = mixing.source_positions(docs.drop(*ORDER)).orderBy("slot", "place")
+    return mixed.select("document.*", F.col("slot").alias(ORDER[0]), F.col("place").alias(ORDER[1]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, order=["slot", "place"])
+    return packing.pack_documents(docs, order=ORDER, with_ids=True)
 
 
 STAGES = [

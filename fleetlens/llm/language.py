@@ -11,7 +11,6 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +34,6 @@ HASHES = (0x9E3779B1, 0x85EBCA77)
 #: Languages whose bits share one mask; more languages take further masks.
 MASK_BITS = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are no letters all count as a space.
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
@@ -131,23 +129,26 @@ def fit_filter(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
     return LanguageFilter.build({lang: rows.to_numpy() for lang, rows in kept.groupby("lang")["gram"]})
 
 
+def judged(texts: pa.Array, model: LanguageFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    lettered = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
+    if model.languages and lettered.any():
+        own = lowered(texts.filter(pa.array(lettered)))
+        shares = np.concatenate([model.shares(*block) for block in letter_grams(own)])
+        names[lettered] = np.array(model.languages, object)[shares.argmax(1)]
+        scores[lettered] = shares.max(1)
+    return names, scores
+
+
 def predict_language(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """Add `lang_pred` and `score` to `docs`, from the column `text` alone."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            texts = batch.column("text")
-            names = np.full(len(batch), UNKNOWN, object)
-            scores = np.zeros(len(batch))
-            lettered = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()], bool)
-            if model.languages and lettered.any():
-                own = lowered(texts.filter(pa.array(lettered)))
-                shares = np.concatenate([model.shares(*block) for block in letter_grams(own)])
-                names[lettered] = np.array(model.languages, object)[shares.argmax(1)]
-                scores[lettered] = shares.max(1)
+            names, scores = judged(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*batch.schema.names, "lang_pred", "score"])
 
@@ -169,5 +170,11 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def known_language_only(docs: DataFrame, least_score: float = 0.2) -> DataFrame:
     """Keep the documents whose text reads as one of the corpus's languages; columns stay as they are."""
-    model = fit_filter(docs.where(~held_out(F.col("doc_id"))))
-    return predict_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_filter(docs.where(~held_out(F.col("doc_id")))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = judged(batch.column("text"), shared.value)
+            yield batch.filter(pa.array((names != UNKNOWN) & (scores >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)

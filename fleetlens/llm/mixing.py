@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tables import numbered_within, read_documents
 
 BLOCK_ROWS = 64
-#: A schedule of at most so many blocks is sent to all executors whole.
-BROADCAST_BLOCKS = 1_000_000
+#: Blocks grow with the corpus, so that the schedule never has many more than this.
+MOST_BLOCKS = 1_000_000
 NO_SOURCE = "(none)"
 
 
@@ -72,13 +72,14 @@ def whole_weights(weights: dict[str, float]) -> dict[str, int]:
     return {source: int(weight * scale) for source, weight in exact.items()}
 
 
-def source_positions(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add `block` (of its source), `slot` (of the block in the stream) and `place` (in the block) to every document.
+def source_positions(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int | None = None) -> DataFrame:
+    """Every `document` with its `block` (of its source), `slot` (of the block in the stream) and `place` (in the block).
 
     The driver handles one number per block. `weights` gives target shares by source name; any scale will do.
     """
-    named = docs.withColumn("source_name", F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE)))
+    named = docs.select(F.struct("*").alias("document"), "doc_id", F.coalesce(F.col("source").cast("string"), F.lit(NO_SOURCE)).alias("source_name"))
     counts = {r["source_name"]: r["count"] for r in named.groupBy("source_name").count().collect()}
+    block_rows = block_rows or max(BLOCK_ROWS, -(-sum(counts.values()) // MOST_BLOCKS))
     wanted = {s: float((weights or {}).get(s, math.sqrt(n))) for s, n in sorted(counts.items())}
     slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, whole_weights(wanted))
     sizes = np.array([len(own) for own in slots.values()], np.int64)
@@ -86,19 +87,18 @@ def source_positions(docs: DataFrame, weights: dict[str, float] | None = None, b
         "planned": pa.array(list(slots), pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
         "block": pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]), pa.int64()),
         "slot": pa.array([slot for own in slots.values() for slot in own], pa.int64())}))
-    plan = F.broadcast(plan) if sizes.sum() <= BROADCAST_BLOCKS else plan
     numbered = numbered_within(named, "source_name", "number").withColumn(
         "own_block", (F.col("number") / block_rows).cast("long"))
     return (numbered.withColumn("place", (F.col("number") % block_rows).cast("int"))
             .join(plan, (F.col("source_name") == F.col("planned")) & (F.col("own_block") == F.col("block")))
-            .select(*docs.columns, "block", "slot", "place"))
+            .select("document", "block", "slot", "place"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """The same documents in stream order, each source in its target proportion throughout."""
-    return source_positions(docs, weights).orderBy("slot", "place").select(*docs.columns)
+    return source_positions(docs, weights).orderBy("slot", "place").select("document.*")
 
 
 def mixed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document of the corpus stands in the mixed training stream."""
-    return source_positions(read_documents(spark, base_dir).select("doc_id", "source"))
+    return source_positions(read_documents(spark, base_dir).select("doc_id", "source")).select("document.*", "block", "slot", "place")

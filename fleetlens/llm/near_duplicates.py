@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components, joined_up
@@ -35,7 +36,6 @@ LEAST_PERCENT = 80
 CODES = 18
 HASHES_PER_CODE = 3
 BLOCK_DOCUMENTS = 64
-ROW_KEY = "near_duplicates_row"
 #: Width of the bands of distance from the hub by which documents are put into blocks.
 BAND = 0.05
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, (CODES, HASHES_PER_CODE), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -177,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, least_per
     classes = settled(summary.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.first("codes").alias("codes")))
     clusters = connected_components(candidate_links(classes.select(F.col("first").alias("doc_id"), "codes")))
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = written(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "near-duplicates")
     sets = settled(full_sets(docs, members, words))
     components = connected_components(confirmed_links(sets, least_percent))
     component = F.coalesce("component", "first", "doc_id")
@@ -191,11 +191,25 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, base_dir))
 
 
-def without_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
-    """One row of each group of near duplicates; columns stay as they are.
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Every `document` with a `row_key` that tells rows apart whatever their ids: the number of its file and its place there.
 
-    Rows are told apart by a key of their own, written once with them, so null or repeated ids do no harm.
+    Rows that do not come straight from Parquet files are written to some first.
     """
-    rows = written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "near-duplicates")
-    kept = near_duplicate_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), words).where("kept")
-    return rows.join(kept.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_semi").select(*docs.columns)
+    try:
+        where = docs.select("_metadata.file_path")
+    except AnalysisException:
+        docs = written(docs, "near-duplicates")
+        where = docs.select("_metadata.file_path")
+    files = written(where.distinct().select("file_path", F.row_number().over(Window.orderBy("file_path")).alias("file_no")), "files")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "_metadata.file_path", "_metadata.row_index")
+    return rows.join(files, "file_path").select(
+        "document", (F.col("file_no").cast("long") * F.lit(1 << 40) + F.col("row_index")).alias("row_key"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
+    """One row of each group of near duplicates; columns stay as they are, and null or repeated ids do no harm."""
+    rows = keyed_rows(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "document.text"), words)
+    dropped = written(groups.where("NOT kept").select(F.col("doc_id").alias("row_key")), "near-duplicates")
+    return rows.join(dropped, "row_key", "left_anti").select("document.*")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import read_documents, settled
+from fleetlens.llm.tables import read_documents, written
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -68,10 +68,10 @@ def _encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                    order: Sequence[str] = ()) -> DataFrame:
+                    order: Sequence[str] = (), with_ids: bool = False) -> DataFrame:
     """One row per piece of every document: its place in the document, its length and a checksum of its ids.
 
-    The whole-number columns named in `order` are kept as `order_0`, `order_1` and so on.
+    The whole-number columns named in `order` are kept as `order_0`, `order_1` and so on. `with_ids` adds the `ids`.
     """
     width = 4 * sequence_tokens
     places = [F.col(name).cast("long").alias(f"order_{k}") for k, name in enumerate(order)]
@@ -80,20 +80,25 @@ def tokenize_pieces(docs: DataFrame, tokenizer_dir: str, sequence_tokens: int =
         encode = _encoder(tokenizer_dir)
         for batch in batches:
             rows: list[tuple] = []
+            tokens = []
             for row, text in enumerate(batch.column("text")):
                 ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4").tobytes()
                 cuts = [0, *range(len(ids) % width or min(width, len(ids)), len(ids) + 1, width)]
                 rows += [(row, k, a // 4, (b - a) // 4, zlib.crc32(ids[a:b]))
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                tokens += [ids] if with_ids else []
             own, *columns = [list(c) for c in zip(*rows)] or [[]] * 5
             own = pa.array(own, pa.int64())
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(own), *[pa.array(c, k) for c, k in zip(columns, kinds)],
-                 *[batch.column(f"order_{k}").take(own) for k in range(len(order))]],
-                ["doc_id", "piece", "start", "length", "ids_crc32", *[f"order_{k}" for k in range(len(order))]])
+                 *[batch.column(f"order_{k}").take(own) for k in range(len(order))],
+                 *([pa.ListArray.from_arrays(pa.array(np.cumsum([0, *columns[2]]), pa.int32()),
+                                             pa.array(np.frombuffer(b"".join(tokens), np.int32)))] if with_ids else [])],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *[f"order_{k}" for k in range(len(order))],
+                 *["ids"] * with_ids])
 
-    schema = PIECE_SCHEMA + "".join(f", order_{k} long" for k in range(len(order)))
+    schema = PIECE_SCHEMA + "".join(f", order_{k} long" for k in range(len(order))) + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text", *places).mapInArrow(cut, schema)
 
 
@@ -157,6 +162,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
     else:
         dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id", "piece"), "ids_crc32")
     reach = ORDERED_REACH if order else None
+    ids = [name for name in pieces.columns if name == "ids"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_now = OpenSequences(sequence_tokens, open_sequences, reach)
@@ -166,20 +172,22 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
                                              [*batch.schema.names, "number", "offset"])
 
     packed = dealt.withColumn("task", F.spark_partition_id()).mapInArrow(
-        pack, PIECE_SCHEMA + ", task int, number long, offset long")
+        pack, PIECE_SCHEMA + ", ids array<int>" * len(ids) + ", task int, number long, offset long")
     sequence = F.col("task").cast("long") * F.lit(1 << 40) + F.col("number")
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence.alias("sequence_id"), "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence.alias("sequence_id"), "offset", *ids)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
-    """Token pieces of all documents with their places in packed sequences.
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = (),
+                   with_ids: bool = False) -> DataFrame:
+    """Token pieces of all documents with their places in packed sequences, and `with_ids` their tokens.
 
     `order` names whole-number columns that put the documents in order; sequence ids then rise along it.
 
     `tokenizer_dir` holds the vocabulary's two files and must be readable on every executor; it defaults to the
     folder that TOKENIZER_DIR names.
     """
-    return pack_pieces(settled(tokenize_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], order=order)))
+    pieces = tokenize_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], order=order, with_ids=with_ids)
+    return pack_pieces(written(pieces, "pieces"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -97,20 +97,21 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     Texts without candidates pass straight through, so only the few others are held back for the corpus-wide count.
     """
-    marked = docs.withColumn("spans", secret_spans(F.col("text")))
+    marked = docs.select(F.struct("*").alias("document"), secret_spans(F.col("text")).alias("spans"))
+    text = F.col("document.text")
     suspects = settled(marked.where(F.size("spans") > 0))
 
     def cover(done: Column, span: Column) -> Column:
         start, stop = F.greatest(done["at"], span["start"]), F.greatest(done["at"], span["stop"])
-        plain = F.substring(F.col("text"), done["at"] + 1, start - done["at"])
+        plain = F.substring(text, done["at"] + 1, start - done["at"])
         return F.struct(stop.alias("at"), F.concat(done["text"], plain, F.repeat(F.lit("*"), stop - start)).alias("text"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    masked = judged_spans(suspects, F.col("source"), F.concat_ws("/", "source", "lang")).withColumn(
-        "text", F.aggregate("live", begin, cover, rest))
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    masked = judged_spans(suspects, F.col("document.source"), F.concat_ws("/", "document.source", "document.lang")).withColumn(
+        "document", F.col("document").withField("text", F.aggregate("live", begin, cover, rest)))
     plain = marked.where(F.coalesce(F.size("spans"), F.lit(0)) == 0)
-    return plain.select(*docs.columns).unionByName(masked.select(*docs.columns))
+    return plain.select("document.*").union(masked.select("document.*"))
 
 
 def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,3 +32,9 @@ def test_foreign_texts_go(make_docs):
 def test_a_quarter_is_held_out(spark):
     share = spark.range(4000).where(held_out(F.col("id"))).count() / 4000
     assert 0.2 < share < 0.3
+
+
+def test_number_signs_are_no_letters(make_docs):
+    known = fit_filter(make_docs("the old house near the river"))
+    found = predict_language(make_docs("½ ²", "① 12", "ª", "the"), known).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "en", "en"]

@@ -29,7 +29,7 @@ def test_long_streams_keep_to_uneven_weights():
 
 def test_all_documents_are_placed_once_and_sources_alternate(make_docs):
     docs = make_docs(*[("t", "a")] * 60, *[("t", "b")] * 20, *[("t", None)] * 10)
-    rows = source_positions(docs, {"a": 2, "b": 1, "(none)": 1}, block_rows=5).collect()
+    rows = source_positions(docs, {"a": 2, "b": 1, "(none)": 1}, block_rows=5).select("document.*", "block", "slot", "place").collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(90))
     slots = {r["slot"]: r["source"] for r in rows}
     assert sorted(slots) == list(range(18))

@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from fleetlens.llm.packing import END_ID, OpenSequences, pack_documents
+from fleetlens.llm.tables import settled
 
 
 def test_pieces_match_the_tokenizer_and_fill_sequences_without_gaps(make_docs, tokenizer_dir):
@@ -62,9 +63,9 @@ def test_a_sequence_closes_when_the_order_has_moved_on():
 def test_sequences_follow_the_mixed_stream(make_docs, tokenizer_dir, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
     docs = make_docs(*[("one two three " * 100, "a")] * 1500, *[("four five six " * 100, "b")] * 1500)
-    mixed = corpus_pipeline.mix_sources(docs.sparkSession, docs, "").localCheckpoint()
+    mixed = settled(corpus_pipeline.mix_sources(docs.sparkSession, docs, ""))
     packed = corpus_pipeline.pack_sequences(docs.sparkSession, mixed, "").collect()
-    stream = [r["doc_id"] for r in mixed.orderBy("slot", "place").collect()]
+    stream = [r["doc_id"] for r in mixed.orderBy(*corpus_pipeline.ORDER).collect()]
     assert [r["doc_id"] for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"]))] == stream
     assert len(packed) == 3000
 
