@@ -40,7 +40,7 @@ LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 OPEN_SEQUENCES = 4096
 #: How many sequences back a document may be put when documents are packed in order.
 ORDERED_REACH = 256
-PIECES_PER_TASK = 1_000_000
+TOKENS_PER_TASK = 32_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -148,13 +148,13 @@ class OpenSequences:
 
 
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,
-                pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """Add `sequence_id` and `offset` to every piece; `pieces` must be materialised, since it is counted first.
+                tokens_per_task: int = TOKENS_PER_TASK) -> DataFrame:
+    """Add `sequence_id` and `offset` to every piece; `pieces` must be materialised, since its tokens are counted first.
 
-    Pieces are dealt to tasks of about `pieces_per_task`. Each task takes a stretch of the order that the pieces carry;
+    Pieces are dealt to tasks of about `tokens_per_task`. Each task takes a stretch of the order that the pieces carry;
     without one, the order depends on their content alone. Either way, a task that runs again packs the same way.
     """
-    tasks = 1 + pieces.count() // pieces_per_task
+    tasks = 1 + (pieces.agg(F.sum("length")).first()[0] or 0) // tokens_per_task
     order = [name for name in pieces.columns if name.startswith("order_")]
     if order:
         along = [*order, "doc_id", "piece"]
