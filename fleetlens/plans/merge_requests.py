@@ -232,11 +232,15 @@ def _csv_field(c) -> F.Column:
     return F.when(needs_quotes, F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))).otherwise(text)
 
 
+def csv_line(columns: Sequence[str]) -> F.Column:
+    """A row's fields as one line of CSV, nulls as empty fields."""
+    return F.concat_ws(",", *[_csv_field(F.col(c)) for c in columns])
+
+
 def report_csv_lines(report: DataFrame) -> DataFrame:
     """``(line_no, line)``: the header as line 0, then one line per report row in rank order."""
     header = ",".join(mr.REPORT_COLUMNS)
-    body = report.select(F.col("report_rank").alias("line_no"),
-                         F.concat_ws(",", *[_csv_field(F.col(c)) for c in mr.REPORT_COLUMNS]).alias("line"))
+    body = report.select(F.col("report_rank").alias("line_no"), csv_line(mr.REPORT_COLUMNS).alias("line"))
     first = report.sparkSession.createDataFrame([(0, header)], "line_no long, line string")
     return first.unionByName(body)
 
@@ -319,40 +323,6 @@ def mr_approval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("approved_pct", F.col("approved").cast("double") / F.col("merged") * 100.0)
 
 
-
-def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write the combined CSV: UTF-8, CRLF line ends, header first, rows in report order.
-
-    Lines are range-partitioned on their number, so the part files read in
-    name order concatenate to the report.
-    """
-    lines = report_csv_lines(report)
-    lines.orderBy("line_no").select("line").write.option("lineSep", "\r\n").text(path)
-
-
-def write_project_outputs(report: DataFrame, positions: DataFrame, path: str) -> DataFrame:
-    """One month-ordered output per requested project (``project=<path>/``), empty ones included.
-
-    Every project gets its header line, so a project without rows still has an
-    output. Rows are range-partitioned on (project position, report rank), so
-    a busy project is written by several tasks whose part files stay in order.
-    Returns the manifest.
-    """
-    header = ",".join(mr.REPORT_COLUMNS)
-    heads = positions.select("project", "project_pos", F.lit(0).cast("bigint").alias("line_no"),
-                             F.lit(header).alias("line"))
-    body = report_csv_lines(report).where(F.col("line_no") > 0).join(
-        report.select(F.col("report_rank").alias("line_no"), "project"), "line_no").join(positions, "project")
-    lines = heads.unionByName(body.select("project", "project_pos", "line_no", "line"))
-    (lines.repartitionByRange("project_pos", "line_no").sortWithinPartitions("project_pos", "line_no")
-     .select("project", "line").write.option("lineSep", "\r\n")
-     .partitionBy("project").text(path))
-    per_project = report.groupBy("project").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("month").alias("first_month"), F.max("month").alias("last_month"))
-    return positions.join(per_project, "project", "left").select(
-        "project", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "first_month", "last_month")
-
-
 def mr_table(spark: SparkSession, root: str):
     """The stored merge-request table: keyed by (project, iid), versioned, one commit per run."""
     return VersionedTable(spark, root, MR_TABLE_SCHEMA)
@@ -367,30 +337,3 @@ def upsert_merge_request_table(spark: SparkSession, typed_rows: DataFrame, root:
     latest = table.latest_version() or 0
     merged = upsert_by_key(table.read(latest), typed_rows.select(*MR_TABLE_SCHEMA.fieldNames()), mr.MR_KEYS)
     table.commit(merged, run if run is not None else latest + 1)
-
-
-def mr_report_job(spark: SparkSession, base_dir: str, output_dir: str, projects: Sequence[str] | None = None,
-                  state: str = "all", basis: str = "created", since: str | None = None, until: str | None = None,
-                  approvals: bool = True, table_root: str | None = None,
-                  synced_at: dt.datetime | None = None) -> DataFrame:
-    """Run the monthly report and write the combined CSV and the per-project outputs.
-
-    Unresolved projects are reported in ``output_dir/skipped`` and the job
-    fails if none resolves. With ``table_root`` the typed rows are also
-    upserted into the stored merge-request table, stamped ``synced_at``
-    (default now). Returns the per-project manifest.
-    """
-    if projects is None:
-        positions = all_project_positions(spark, base_dir)
-    else:
-        resolved = resolve_projects(spark, base_dir, projects)
-        resolved.where(~F.col("resolved")).write.parquet(f"{output_dir}/skipped")
-        positions = project_positions(resolved)
-    report = mr_report(spark, base_dir, projects, state, basis, since, until, approvals)
-    write_report_csv(report, f"{output_dir}/report_csv")
-    manifest = write_project_outputs(report, positions, f"{output_dir}/by_project")
-    manifest.write.parquet(f"{output_dir}/manifest")
-    if table_root is not None:
-        stamp = synced_at or dt.datetime.now(dt.UTC)
-        upsert_merge_request_table(spark, mr_typed_rows(spark, base_dir, stamp, report=report), table_root)
-    return spark.read.parquet(f"{output_dir}/manifest")

@@ -122,14 +122,6 @@ def test_stored_merge_request_table_matches_two_upsert_runs(spark, small_dir, tm
     assert mrq.mr_table(spark, root).latest_version() == 2
 
 
-def test_report_job_upserts_when_asked(spark, small_dir, tmp_path):
-    from fleetlens.plans import merge_requests as mrq
-    root = str(tmp_path / "mr_table")
-    mrq.mr_report_job(spark, small_dir, str(tmp_path / "out"), table_root=root,
-                      synced_at=dt.datetime(2027, 1, 10, tzinfo=dt.UTC))
-    assert mrq.mr_table(spark, root).read().count() == mrq.mr_report(spark, small_dir).count()
-
-
 def test_recreating_the_current_tables_keeps_history(spark, tmp_path, run_at):
     root, folder = str(tmp_path / "tables"), str(tmp_path / "day")
     _write(spark, folder, [("s/f1", 0, "A", PKG_A, dt.date(2026, 11, 1), run_at)])
@@ -141,7 +133,7 @@ def test_recreating_the_current_tables_keeps_history(spark, tmp_path, run_at):
 
 def test_a_later_day_leaves_earlier_history_files_alone_and_counts_rejects(spark, tmp_path, run_at):
     root, store = str(tmp_path / "tables"), jobs.inventory_store(spark, str(tmp_path / "tables"))
-    unreadable = [("pc", "1", "1", "noarch", "yesterday")]
+    unreadable = [("pc", "1", "1", "noarch", "99/99/99 1:00:00 PM CET")]
     for i, packages in enumerate((PKG_A, unreadable)):
         _write(spark, str(tmp_path / f"day{i}"), [("s/f", 0, "A", packages, dt.date(2026, 11, 1 + i), run_at)])
     jobs.load_inventory(spark, str(tmp_path / "day0"), root, history_detail=True)

@@ -113,19 +113,3 @@ def test_quantiles_are_within_the_rank_bound(spark, request, folder):
             last = len(values) - values[::-1].index(est)
             slack = 0.01 * len(values) + 1
             assert first - slack <= q * len(values) <= last + slack, (r, q)
-
-
-def test_report_job_writes_ordered_csv_and_every_project(spark, small_dir, tmp_path):
-    from fleetlens.plans import merge_requests as mrq
-    out = str(tmp_path / "report")
-    manifest = {r.project: r.rows for r in mrq.mr_report_job(spark, small_dir, out).collect()}
-    projects = {r.path_with_namespace for r in spark.read.parquet(f"{small_dir}/repo_projects.parquet").collect()}
-    assert set(manifest) == projects
-    import glob
-    import os
-    parts = sorted(glob.glob(f"{out}/report_csv/part-*"))
-    text = "".join(open(p, encoding="utf-8", newline="").read() for p in parts)
-    expected = [r.line for r in mrq.export_report_csv(spark, small_dir).orderBy("line_no").collect()]
-    assert text == "".join(line + "\r\n" for line in expected)
-    written = {os.path.basename(d) for d in glob.glob(f"{out}/by_project/project=*")}
-    assert len(written) == len(projects)
