@@ -117,6 +117,19 @@ MR_APPROVALS = T.StructType([
     T.StructField("approved_by", T.ArrayType(T.StructType([T.StructField("user", USER)]))),
 ])
 
+# Answers of the code-review API as saved, their text not parsed yet.
+MR_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("project", T.StringType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("iid", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("next_page", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Inventory files as delivered, their text not parsed yet.
 INVENTORY_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -136,6 +149,7 @@ INPUT_TABLES = {
     "repo_projects": REPO_PROJECTS,
     "merge_requests": MERGE_REQUESTS,
     "mr_approvals": MR_APPROVALS,
+    "mr_responses": MR_RESPONSES,
 }
 
 # The relational model (servers with status, insert-only dimensions, links, run ledger).

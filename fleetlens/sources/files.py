@@ -21,19 +21,24 @@ from fleetlens.schemas import DRIFT_BUCKETS, FLEET_SNAPSHOTS, MERGE_REQUESTS, MR
 SNAPSHOT_NAME = r"inventory_([0-9]{8})\.json$"
 
 
-def server_records(body: Column) -> Column:
-    """The server records in a delivered file's text, or null unless the text is one JSON array of objects.
+def json_objects(body: Column, item: T.StructType) -> Column:
+    """The objects in a text, or null unless the text is one JSON array of objects.
 
     Spark's parser stops after the first value and takes a lone object for an array. So the text is parsed as a field
     of an object, and must also count as one element of an array: text after the array breaks one or the other.
     """
-    schema = T.StructType([T.StructField("records", T.ArrayType(SERVER_RECORD))])
+    schema = T.StructType([T.StructField("records", T.ArrayType(item))])
     wrapped = F.concat(F.lit('{"records":'), body, F.lit("}"))
     records = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})["records"]
     single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     return F.when(single & ~F.exists(records, lambda r: r.isNull()), records)
 
 
+def server_records(body: Column) -> Column:
+    """The server records in a delivered file's text, or null if it is no JSON array of objects."""
+    return json_objects(body, SERVER_RECORD)
+
+
 def exploded_records(files: DataFrame) -> DataFrame:
     """One row per element of ``records``, with its place in the file and the file's other columns."""
     others = [c for c in files.columns if c != "records"]
