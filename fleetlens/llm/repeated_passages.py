@@ -7,7 +7,10 @@ never compares texts in pairs:
   have equal anchors. Neighbouring windows share one, which leaves a row for every hundred bytes or so;
 * anchors whose whole surroundings occur again are settled at once;
 * of the others, only those go on that share half a window beside the anchor with another place. Their windows are
-  hashed one by one and counted across the cluster, so an anchor that many texts share is no burden to a single task.
+  taken in groups of GROUP neighbours, counted from the anchor. Groups whose whole span occurs again are settled, and one
+  of each goes on if what its windows have in common is found in another span too. Only these, at the edges of repeated
+  passages, are compared window by window. Everything is counted across the cluster, so an anchor that many texts share is no
+  burden to a single task.
 
 A null text is an empty one, and no string crosses documents. Rows that repeat a doc_id and text are copies of each
 other like any others. An empty table gives an empty result. Other columns are ignored.
@@ -15,7 +18,7 @@ other like any others. An empty table gives an empty result. Other columns are i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from fleetlens.llm.tables import read_documents, written
 from fleetlens.llm.textblocks import PrefixHash, mix64
 
 PASSAGE_BYTES = 400
+GROUP = 16
 
 
 def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
@@ -43,22 +47,47 @@ def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
         run, "text_key long, first int, last int, split int, before long, after long, context long")
 
 
-def _window_hashes(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
-    """A row (text_key, start, hash) for each window that starts within `places` (text_key, first, last)."""
+def _hashed(texts: DataFrame, places: DataFrame, schema: str, hashes_of: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """Rows of `schema`, as `hashes_of` makes them from a text's hashes and its `places` (text_key, first, last, split)."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, spots in zip(batch.column("text_key").to_pylist(), batch.column("text"), batch.column("spots")):
-                hashes = PrefixHash(np.frombuffer(text.cast(pa.binary()).as_py(), np.uint8))
-                starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spots.as_py()])
-                found = mix64(hashes.slices(starts, starts + window)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), key, np.int64)), pa.array(starts.astype(np.int32)), pa.array(found)],
-                    ["text_key", "start", "hash"])
+                bounds = [spots.values.field(c).to_numpy().astype(np.int64) for c in ("first", "last", "split")]
+                found = hashes_of(PrefixHash(np.frombuffer(text.cast(pa.binary()).as_py(), np.uint8)), *bounds)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), key, np.int64)), *map(pa.array, found)], names)
+
+    spots = written(places.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "split")).alias("spots")), "spots")
+    return texts.join(spots, "text_key").select("text_key", "text", "spots").mapInArrow(run, schema)
+
 
-    spots = places.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spots"))
-    return texts.join(spots, "text_key").select("text_key", "text", "spots").mapInArrow(
-        run, "text_key long, start int, hash long")
+def _group_hashes(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """Groups of window starts (text_key, first, last, split): the hash of their `common` bytes and of all they `span`."""
+
+    def hashes_of(hashes: PrefixHash, first: np.ndarray, last: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, ...]:
+        nearest, farthest = (split - last) // GROUP, (split - first) // GROUP
+        counts = farthest - nearest + 1
+        own = np.repeat(np.arange(len(first)), counts)
+        group = nearest[own] + np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        high = split[own] - group * GROUP
+        low = high - GROUP + 1
+        a, b = np.maximum(low, first[own]), np.minimum(high, last[own])
+        common = mix64(hashes.slices(high, low + window))
+        span = mix64(hashes.slices(a, b + window)) + (b - a).astype(np.uint64)
+        return (a.astype(np.int32), b.astype(np.int32), split[own].astype(np.int32), common.view(np.int64), span.view(np.int64))
+
+    return _hashed(texts, places, "text_key long, first int, last int, split int, common long, span long", hashes_of)
+
+
+def _window_hashes(texts: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """A row (text_key, start, hash) for each window that starts within `places`."""
+
+    def hashes_of(hashes: PrefixHash, first: np.ndarray, last: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, ...]:
+        starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+        return starts.astype(np.int32), mix64(hashes.slices(starts, starts + window)).view(np.int64)
+
+    return _hashed(texts, places, "text_key long, start int, hash long", hashes_of)
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -66,18 +95,25 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
 
 
+def _one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of `key`."""
+    return rows.groupBy(key).agg(*[F.first(c).alias(c) for c in rows.columns if c != key])
+
+
 def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs (text_key, first, last) of starts of `window`-byte strings that start elsewhere too."""
     anchors = written(_anchor_rows(texts, window), "anchors")
-    contexts = written(anchors.groupBy("context").agg(
-        *[F.first(c).alias(c) for c in anchors.columns if c != "context"]), "contexts")
+    contexts = written(_one_of_each(anchors, "context"), "contexts")
     sides = contexts.select("text_key", F.explode(F.array(
-        F.struct(F.col("before").alias("half"), F.col("first"), F.least("last", "split").alias("last")),
-        F.struct(F.col("after").alias("half"), F.greatest("first", F.col("split") + 1).alias("first"), F.col("last")),
+        F.struct(F.col("before").alias("half"), F.col("first"), F.least("last", "split").alias("last"), "split"),
+        F.struct(F.col("after").alias("half"), F.greatest("first", F.col("split") + 1).alias("first"), F.col("last"), "split"),
     )).alias("side")).select("text_key", "side.*").where("first <= last")
-    windows = written(_window_hashes(texts, _repeated(sides, "half"), window), "windows")
-    return _repeated(anchors.select("context", "text_key", "first", "last"), "context").drop("context").union(
-        _repeated(windows, "hash").select("text_key", "start", "start"))
+    groups = written(_group_hashes(texts, _repeated(sides, "half"), window), "groups")
+    spans = written(_one_of_each(groups, "span"), "spans")
+    windows = written(_window_hashes(texts, _repeated(spans, "common"), window), "windows")
+    whole = [_repeated(anchors.select("context", "text_key", "first", "last"), "context").drop("context"),
+             _repeated(groups.select("span", "text_key", "first", "last"), "span").drop("span")]
+    return whole[0].union(whole[1]).union(_repeated(windows, "hash").select("text_key", "start", "start"))
 
 
 def _without_runs(data: bytes, runs: list[dict], window: int) -> tuple[bytes, int]:
@@ -96,7 +132,7 @@ def remove_repeated(docs: DataFrame, window: int = PASSAGE_BYTES) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("doc_id", "text"))
     runs = repeated_runs(texts.select("text_key", "text"), window)
-    by_text = runs.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    by_text = written(runs.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

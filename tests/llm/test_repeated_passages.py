@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from fleetlens.llm.repeated_passages import remove_repeated
 
 
@@ -21,8 +23,9 @@ def brute_force(texts, window):
     return rows
 
 
-def test_kept_bytes_equal_brute_force(make_docs):
-    mixed = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_kept_bytes_equal_brute_force(make_docs, seed):
+    mixed = random.Random(seed)
     noise = lambda n: "".join(mixed.choices("abcdé \n", k=n))
     passage, other = noise(300), noise(90)
     texts = [None, "", "short", noise(500), noise(200) + passage + noise(50), passage, passage[20:250] + noise(40),
@@ -33,6 +36,16 @@ def test_kept_bytes_equal_brute_force(make_docs):
     assert found == brute_force(texts, 100)
 
 
+def test_passages_of_the_usual_length(make_docs):
+    mixed = random.Random(8)
+    noise = lambda n: "".join(mixed.choices("abcdefgh ", k=n))
+    passage = noise(1500)
+    cut = lambda: passage[mixed.randrange(700):][:mixed.randrange(380, 800)]
+    texts = [noise(mixed.randrange(300)) + cut() + noise(mixed.randrange(300)) for _ in range(60)] + [passage[:399], passage[5:405]]
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated(make_docs(*texts)).collect()}
+    assert found == brute_force(texts, 400)
+
+
 def test_no_task_gathers_all_places_of_a_common_line(make_docs):
     plan = remove_repeated(make_docs("x" * 50, "y"), window=40)._jdf.queryExecution().toString()
     assert "FlatMapGroups" not in plan and "Window" not in plan
