@@ -141,13 +141,17 @@ def entries_with_reason(records: DataFrame) -> DataFrame:
     return entries.withColumn("reason", parse_install_time(F.col("installtime_raw"))["reason"])
 
 
+def unreadable_time(raw: Column) -> Column:
+    return parse_install_time(raw)["reason"].isNotNull()
+
+
 def with_doc_id(entries: DataFrame) -> DataFrame:
     return entries.withColumn("id", package_doc_id(
         F.col("uuid"), F.col("pkg_name"), F.col("version"), F.col("release"), F.col("arch")))
 
 
 def current_package_rows(records: DataFrame, day: dt.date | None = None,
-                         columns: Sequence[str] | None = None) -> DataFrame:
+                         columns: Sequence[str] | None = None, flagged: bool = False) -> DataFrame:
     """The current package table after loading a snapshot date.
 
     One row per package document id; for entries sharing an id the last in
@@ -159,7 +163,7 @@ def current_package_rows(records: DataFrame, day: dt.date | None = None,
     Copies of a record give the same winner, so ``records`` need not be
     deduplicated. ``columns`` limits the output (and what travels through the
     shuffle) to the columns a caller needs; ``id`` and ``snapshot_date`` are
-    always kept.
+    always kept. ``flagged`` adds ``unreadable``: whether the install time was lost.
     """
     wanted = [c for c in (columns or CURRENT_COLUMNS) if c not in ("id", "snapshot_date")]
     server = [c for c in SERVER_FIELDS if c in wanted]
@@ -171,7 +175,7 @@ def current_package_rows(records: DataFrame, day: dt.date | None = None,
         *(["installtime_raw"] if "installtime" in wanted else []))
     keys = ["id"] if day is not None else ["snapshot_date", "id"]
     latest = latest_by(entries, keys, ENTRY_ORDER)
-    out = []
+    out = [unreadable_time(F.col("installtime_raw")).alias("unreadable")] if flagged else []
     for c in CURRENT_COLUMNS:
         if c == "id":
             out.append(F.col("id"))
@@ -196,9 +200,14 @@ def parsed_packages(packages: Column) -> Column:
     ))
 
 
-def server_documents(records: DataFrame) -> DataFrame:
-    """Server documents: the seven server fields, raw package count and parsed package list."""
+def server_documents(records: DataFrame, flagged: bool = False) -> DataFrame:
+    """Server documents: the seven server fields, raw package count and parsed package list.
+
+    ``flagged`` adds ``unreadable``: whether any install time in the list was lost.
+    """
+    lost = F.coalesce(F.exists("extraPackages", lambda p: unreadable_time(p["installtime"])), F.lit(False))
     return records.select(
+        *([lost.alias("unreadable")] if flagged else []),
         *SERVER_FIELDS,
         package_count(F.col("extraPackages")).alias("package_count"),
         parsed_packages(F.col("extraPackages")).alias("extra_packages"),
@@ -206,7 +215,7 @@ def server_documents(records: DataFrame) -> DataFrame:
     )
 
 
-def current_servers(records: DataFrame, day: dt.date) -> DataFrame:
+def current_servers(records: DataFrame, day: dt.date, flagged: bool = False) -> DataFrame:
     """Current server table after loading one date: one document per uuid.
 
     The last record of a uuid wins whole (copies of a record do not matter);
@@ -215,6 +224,6 @@ def current_servers(records: DataFrame, day: dt.date) -> DataFrame:
     """
     keyed = winning_records(records)
     unkeyed = distinct_records(records.where(F.col("uuid").isNull()))
-    docs = server_documents(keyed.unionByName(unkeyed))
-    return docs.select(*SERVER_FIELDS, F.col("package_count").cast("int").alias("package_count"),
+    docs = server_documents(keyed.unionByName(unkeyed), flagged)
+    return docs.select(*(["unreadable"] if flagged else []), *SERVER_FIELDS, F.col("package_count").cast("int").alias("package_count"),
                        F.lit(day).alias("snapshot_date"), "extra_packages")

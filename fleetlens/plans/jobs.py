@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.records import (
-    current_package_rows, current_servers, entries_with_reason, records_of_day, resolve_day,
+    current_package_rows, current_servers, records_of_day, resolve_day,
 )
 from fleetlens.operators.rollup import history_rows
 from fleetlens.operators.tables import Commit, TableStore
@@ -42,7 +42,7 @@ def upserted(old: DataFrame, new: DataFrame, key: str, day: dt.date, sweep: bool
     """
     same_day = F.col("snapshot_date") == F.lit(day)
     kept = old.where(same_day if sweep else F.lit(True)).where(F.col(key).isNotNull() | ~same_day)
-    return kept.join(new.select(key), key, "left_anti").unionByName(new)
+    return kept.join(new.select(key), key, "left_anti").unionByName(new, allowMissingColumns=True)
 
 
 def _day_of(part: str) -> dt.date | None:
@@ -65,8 +65,10 @@ def load_inventory(spark: SparkSession, source: str | DataFrame, root: str, mode
     repeated run replaces; ``retention_days`` drops older days from every
     history table. All tables change in one commit.
 
-    ``rejected`` counts package entries whose install time cannot be read;
-    they are stored without it. ``swept`` counts removed rows of other dates.
+    The counts are taken while the tables are written. ``accepted`` are the
+    load's documents stored as they are, ``rejected`` those that lost an install
+    time nobody can read; together they are all that the load wrote to a table.
+    ``swept`` counts removed rows of other dates.
     """
     if mode not in ("current", "history", "both"):
         raise ValueError("mode must be current, history or both")
@@ -81,7 +83,8 @@ def load_inventory(spark: SparkSession, source: str | DataFrame, root: str, mode
     changes, swept = {}, {}
     if mode != "history":
         start = Commit() if recreate else before
-        for name, new in (("server_packages", current_package_rows(records, d)), ("servers", current_servers(records, d))):
+        for name, new in (("server_packages", current_package_rows(records, d, flagged=True)),
+                          ("servers", current_servers(records, d, flagged=True))):
             old = store.read(name, start)
             changes[name] = upserted(old, new, CURRENT_KEYS[name], d, sweep)
             if sweep:
@@ -89,17 +92,15 @@ def load_inventory(spark: SparkSession, source: str | DataFrame, root: str, mode
                 swept[name] = other.join(new.select(CURRENT_KEYS[name]), CURRENT_KEYS[name], "left_anti").count()
     if mode != "current":
         part = f"day={run_at:%Y-%m-%d}/run={run_at:%H%M%S}"
-        changes |= {f"{name}/{part}": rows for name, rows in history_rows(records, F.lit(run_at).cast("timestamp"), history_detail).items()}
+        changes |= {f"{name}/{part}": rows for name, rows in history_rows(records, F.lit(run_at).cast("timestamp"), history_detail, flagged=True).items()}
     oldest = d - dt.timedelta(days=retention_days) if retention_days and mode != "current" else dt.date.min
-    after = store.commit(changes, before, info={"day": d}, keep=lambda part: (_day_of(part) or dt.date.max) >= oldest)
-    unreadable = entries_with_reason(records).where(F.col("reason").isNotNull()).count()
-    outcome = []
-    for part in changes:
-        name = part.split("/")[0]
-        rows = spark.read.schema(DOCUMENT_TABLES[name]).parquet(after.parts[part])
-        if name in CURRENT_KEYS:
-            rows = rows.where(F.col("snapshot_date") == F.lit(d))
-        outcome.append((name, rows.count(), 0 if name == "inventory_history_rollup" else unreadable, swept.get(name, 0)))
+    counts = {part: Observation() for part in changes}
+    for part, rows in changes.items():
+        own = F.col("snapshot_date") == F.lit(d) if part in CURRENT_KEYS else F.lit(True)
+        lost = F.coalesce("unreadable", F.lit(False)) if "unreadable" in rows.columns else F.lit(False)
+        changes[part] = rows.observe(counts[part], F.count_if(own & ~lost).alias("accepted"), F.count_if(own & lost).alias("rejected"))
+    store.commit(changes, before, info={"day": d}, keep=lambda part: (_day_of(part) or dt.date.max) >= oldest)
+    outcome = [(part.split("/")[0], seen.get["accepted"], seen.get["rejected"], swept.get(part, 0)) for part, seen in counts.items()]
     records.unpersist()
     return spark.createDataFrame(outcome, OUTCOME)
 

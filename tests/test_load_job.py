@@ -140,7 +140,9 @@ def test_a_later_day_leaves_earlier_history_files_alone_and_counts_rejects(spark
     first = {k: v for k, v in store.latest().parts.items() if "day=" in k}
     out = {r.target: r for r in jobs.load_inventory(spark, str(tmp_path / "day1"), root, history_detail=True).collect()}
     assert first.items() <= store.latest().parts.items() and len(first) == 3
-    assert out["server_packages"].accepted == 1 and out["server_packages"].rejected == 1
+    assert {name: (r.accepted, r.rejected) for name, r in out.items()} == {
+        "server_packages": (0, 1), "servers": (0, 1), "inventory_history_rollup": (1, 0), "servers_history": (0, 1),
+        "server_packages_history": (0, 1)}
     assert store.read("server_packages_history").count() == 2
 
 
@@ -150,3 +152,9 @@ def test_without_a_sweep_rows_of_other_dates_stay(spark, tmp_path, run_at):
         _write(spark, str(tmp_path / f"day{i}"), [("s/f", 0, uuid, packages, dt.date(2026, 11, 1 + i), run_at)])
         jobs.load_inventory(spark, str(tmp_path / f"day{i}"), root, mode="current", sweep=False)
     assert _ids(spark, root) == ["A_pa_1_1.el8_x86_64", "B_pb_2_None_noarch"]
+
+
+def test_a_day_without_packages_counts_nothing_for_them(spark, tmp_path, run_at):
+    _write(spark, str(tmp_path / "day"), [("s/f", 0, "A", [], dt.date(2026, 11, 1), run_at)])
+    out = {r.target: r for r in jobs.load_inventory(spark, str(tmp_path / "day"), str(tmp_path / "tables"), history_detail=True).collect()}
+    assert (out["server_packages"].accepted, out["server_packages"].rejected, out["servers"].accepted) == (0, 0, 1)
