@@ -221,7 +221,7 @@ def sweep_stale_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     steps = dates.select("snapshot_date", F.lag("snapshot_date").over(
         Window.orderBy("snapshot_date")).alias("previous"))
     previous_ids = ids.select(F.col("snapshot_date").alias("previous"), "id") \
-        .join(steps.where(F.col("previous").isNotNull()), "previous") \
+        .join(F.broadcast(steps.where(F.col("previous").isNotNull())), "previous") \
         .select("snapshot_date", "id")
     swept = previous_ids.join(ids, ["snapshot_date", "id"], "left_anti") \
         .groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("swept"))
@@ -256,9 +256,10 @@ def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def rollup_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-run rollup history: one run per snapshot date, stamped midnight UTC."""
-    records = distinct_records(snapshots(spark, base_dir))
+def rollup_history(spark: SparkSession, base_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Per-run rollup history: one run per snapshot date (from ``since`` on), stamped midnight UTC."""
+    records = snapshots(spark, base_dir)
+    records = distinct_records(records if since is None else records.where(F.col("snapshot_date") >= F.lit(since)))
     rolled = ownership_rollup(records, extra_keys=["snapshot_date"])
     return rolled.select(*ROLLUP_KEYS, "server_count", "package_count", "unique_package_count",
                          midnight_utc(F.col("snapshot_date")).alias("run_timestamp"))
@@ -284,19 +285,16 @@ def server_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def expire_history(spark: SparkSession, base_dir: str, retention_days: int | None = 7,
                    as_of: Day = None) -> DataFrame:
     """Rollup history kept under a retention of whole days counted back from ``as_of``."""
-    history = rollup_history(spark, base_dir)
     if not retention_days:
-        return history
+        return rollup_history(spark, base_dir)
     a = resolve_day(snapshots(spark, base_dir), as_of)
-    cutoff = a - dt.timedelta(days=retention_days)
-    return history.where(utc_date(F.col("run_timestamp")) >= F.lit(cutoff))
+    return rollup_history(spark, base_dir, since=a - dt.timedelta(days=retention_days))
 
 
 def fleet_trend(spark: SparkSession, base_dir: str, days: int = 14, key: str = "sl") -> DataFrame:
     """Daily server and package totals per ``key`` over the last ``days`` runs."""
-    history = rollup_history(spark, base_dir)
     latest = resolve_day(snapshots(spark, base_dir), None)
-    recent = history.where(utc_date(F.col("run_timestamp")) > F.lit(latest - dt.timedelta(days=days)))
+    recent = rollup_history(spark, base_dir, since=latest - dt.timedelta(days=days - 1))
     return recent.groupBy("run_timestamp", key).agg(
         F.sum("server_count").cast("bigint").alias("servers"),
         F.sum("package_count").cast("bigint").alias("packages"))

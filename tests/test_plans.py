@@ -35,3 +35,9 @@ def test_day_filter_and_columns_reach_the_scan(spark, small_dir, capsys):
     scan_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     for unused in ("naam", "email", "owner", "managed"):
         assert unused not in scan_schema
+
+
+def test_history_of_a_few_days_reads_only_these(spark, small_dir, capsys):
+    for recent in (inventory.fleet_trend(spark, small_dir), inventory.expire_history(spark, small_dir)):
+        scans = [line for line in _plan(recent, capsys).splitlines() if line.startswith("PushedFilters")]
+        assert scans and all("GreaterThanOrEqual(snapshot_date," in line for line in scans)
