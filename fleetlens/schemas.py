@@ -174,6 +174,14 @@ RELATIONAL_SCHEMAS = {
         T.StructField("server_count", T.IntegerType())]),
 }
 
+# What became of each raw inventory file: the run that imported it, or why it was rejected.
+DELIVERIES = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("run_id", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("rules", T.ArrayType(T.StringType())),
+])
+
 # Columns of the current package table (one row per package document id).
 CURRENT_PACKAGE_COLUMNS = [
     "id", "uuid", "naam", "group", "email", "owner", "sl", "managed",

@@ -1,5 +1,6 @@
 """Raw inventory files: what counts as readable, and imports checked against a step-by-step replay in Python."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.tables import TableStore
 from fleetlens.plans import deliveries
 from fleetlens.plans.relational import rule_violations
-from fleetlens.schemas import INVENTORY_RUNS
+from fleetlens.schemas import INPUT_TABLES, INVENTORY_RUNS
 from fleetlens.sources.files import exploded_records, read_inventory_files, server_records
 
 # Made-up file texts for the test, some of them damaged on purpose.
@@ -90,3 +91,71 @@ def test_imports_match_a_file_by_file_replay(spark, request, folder):
         (s, *k) for s, keys in links.items() for k in keys)
     assert {r.run_id: r.source for r in got["inventory_runs"]} == runs
     assert {r.file_id: (r.reason, r.mended_by) for r in deliveries.failed_imports(spark, base).collect()} == failed
+
+
+def _by_name(store):
+    """The stored relational tables with names in place of ids, as rows of text."""
+    versions = store.read("package_versions").withColumnRenamed("id", "package_version_id")
+    tables = {
+        "servers": store.read("servers").selectExpr("id", "inventory_status", "last_inventory_run"),
+        "packages": store.read("packages").select("name"),
+        "package_versions": versions.join(store.read("packages").selectExpr("id AS package_id", "name"), ["package_id", "name"])
+        .select("name", "version", "release", "arch"),
+        "server_packages": store.read("server_packages").join(versions, "package_version_id")
+        .select("server_id", "name", "version", "release", "arch", "install_time"),
+        "inventory_runs": store.read("inventory_runs").select("id", "started_at", "completed_at", "source", "server_count"),
+    }
+    return {name: sorted(str(tuple(r)) for r in rows.collect()) for name, rows in tables.items()}
+
+
+def test_stored_tables_equal_the_imports_in_one_go(spark, small_dir, tmp_path):
+    files = spark.read.parquet(f"{small_dir}/inventory_files.parquet")
+    root, half = str(tmp_path / "store"), files.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    deliveries.import_deliveries(spark, small_dir, root, files.where(F.col("received_at") <= F.lit(half)))
+    store = deliveries.delivery_store(spark, root)
+    ids = {r["id"]: r["name"] for r in store.read("packages").collect()}
+    deliveries.import_deliveries(spark, small_dir, root)
+    assert ids.items() <= {r["id"]: r["name"] for r in store.read("packages").collect()}.items()
+
+    columns = {"servers": ["server_id", "inventory_status", "run_id"], "packages": ["name"],
+               "package_versions": ["name", "version", "release", "arch"],
+               "server_packages": ["server_id", "name", "version", "release", "arch", "install_time"],
+               "inventory_runs": ["run_id", "started_at", "completed_at", "source", "server_count"]}
+    expected = {name: [] for name in columns}
+    for r in deliveries.import_run_tables(spark, small_dir).collect():
+        expected[r.table_name].append(str(tuple(r[c] for c in columns[r.table_name])))
+    assert _by_name(store) == {name: sorted(rows) for name, rows in expected.items()}
+
+    reported = {r.file_id: (r.reason, r.rules) for r in store.read_added("deliveries").where("run_id IS NULL").collect()}
+    assert reported == {r.file_id: (r.reason, r.rules) for r in deliveries.failed_imports(spark, small_dir).collect()}
+    version = store.latest().version
+    assert deliveries.import_deliveries(spark, small_dir, root).isEmpty() and store.latest().version == version
+
+
+def test_stores_are_compared_package_by_package(spark, tmp_path):
+    # Made-up deliveries: a second day that clears the first, a file that only the document store takes, a retired server.
+    at = lambda day, hour: dt.datetime(2026, 11, day, hour, tzinfo=dt.UTC)
+    server = lambda n: f"00000000-0000-4000-8000-{n:012d}"
+    package = lambda name, time, release="1": {"name": name, "version": "1", "release": release, "arch": "x", "installtime": time}
+    record = lambda n, *packages: {"uuid": server(n), "naam": f"host{n}", "extraPackages": list(packages)}
+    bodies = [
+        (1, at(1, 1), [record(1, package("a", "10/26/17 12:10:44 PM UTC")), record(2, package("a", ""))]),
+        (2, at(2, 1), [record(1, package("a", "10/26/17 12:10:44 PM UTC"), package("b", "10/26/17 12:10:44 PM CEST"))]),
+        (2, at(2, 2), [record(1, package("a", "10/26/17 12:10:44 PM UTC"), package("b", "10/26/17 12:10:44 PM CEST"),
+                              package("c", "", None)), record(3)])]
+    files = [(i, f"s/{i}.json", dt.date(2026, 11, day), when, json.dumps(body)) for i, (day, when, body) in enumerate(bodies)]
+    retired = [(server(9), "old", None, None, None, None, None, "DECOMMISSIONED", None, None)]
+    for name, rows in (("inventory_files", files), ("server_registry", retired), ("inventory_runs", [])):
+        spark.createDataFrame(rows, INPUT_TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {tuple(r) for r in deliveries.compare_stores(spark, str(tmp_path)).collect()}
+    assert found == {(server(1), True, "ACTIVE", 2, 1, 0, 1), (server(2), False, "MISSING", 0, 0, 1, 0),
+                     (server(3), True, None, 0, 0, 0, 0), (server(9), False, "DECOMMISSIONED", 0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_comparison_covers_every_stored_link(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    found = deliveries.compare_stores(spark, base).agg(
+        F.sum(F.col("in_both") + F.col("only_relational")), F.count("*"), F.count_distinct("server_id")).first()
+    links = deliveries.import_run_tables(spark, base).where("table_name = 'server_packages'").count()
+    assert found[0] == links and found[1] == found[2] > 0
