@@ -4,6 +4,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -83,3 +84,32 @@ def test_bulk_action_files_hold_pairs(spark, small_dir, tmp_path):
     assert len(lines) == 2 * actions.count()
     for action, source in zip(lines[::2], lines[1::2]):
         assert "index" in json.loads(action) and "package" in json.loads(source)
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    # Made-up records with braces, quotes and backslashes in their texts.
+    odd = ['}{', '"}', '\\', '\\"{', '', '[', 'é}\n{', None]
+    records = [{"uuid": f"u{i}", "naam": odd[i % 8], "extra": {"deep": [{"er": "}"}]}, "extraPackages": [
+        {"name": f"p{j}", "version": odd[(i + j) % 8]} for j in range(i % 5)]} for i in range(400)]
+    for site, body in (("a", json.dumps(records)), ("b", json.dumps(records[:9], indent=1, ensure_ascii=False) + "\n"), ("c", "[ ]")):
+        (tmp_path / site).mkdir()
+        (tmp_path / site / "inventory_20261101.json").write_text(body)
+    whole = files.read_inventory_files(spark, str(tmp_path))
+    limits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        split = files.read_split_inventory_files(spark, str(tmp_path)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(split) == 409 and sorted(split, key=str) == sorted(whole.collect(), key=str)
+
+
+@pytest.mark.parametrize("body", ['{"uuid": "a"}', '[{"uuid": "a"}', '[{"uuid": "a"}, {"uu', '[{"extraPackages": [{}]', '[{}] x', '[{} {}]', '[1, {}]'])
+def test_damaged_files_stop_the_shared_reader(spark, tmp_path, body):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "inventory_20261101.json").write_text(body)
+    with pytest.raises(Exception, match="not a JSON array of objects"):
+        files.read_split_inventory_files(spark, str(tmp_path)).collect()
