@@ -46,12 +46,18 @@ def broken_rules(files: DataFrame) -> DataFrame:
 
 
 def judged_files(files: DataFrame) -> DataFrame:
-    """Parsed deliveries without their records: ``reason`` says why one cannot be imported (null if it can)."""
+    """Parsed deliveries without their records: ``reason`` says why one cannot be imported (null if it can).
+
+    Checking the rules reads every package entry, so the answer is stored: it decides about all tables of an import.
+    """
     reason = F.when(~F.col("readable"), "unreadable").when(F.col("violations").isNotNull(), "rules")
-    return files.select("file_id", "path", "snapshot_date", "received_at", F.size("records").alias("server_count"),
-                        F.col("records").isNotNull().alias("readable")) \
+    judged = files.select("file_id", "path", "snapshot_date", "received_at", F.size("records").alias("server_count"),
+                          F.col("records").isNotNull().alias("readable")) \
         .join(broken_rules(files), "file_id", "left").withColumn("reason", reason).withColumn(
             "rules", F.coalesce("rules", F.array().cast("array<string>")))
+    path = f"{new_work_dir(files.sparkSession, 'deliveries')}/judged"
+    judged.write.parquet(path)
+    return files.sparkSession.read.parquet(path)
 
 
 def numbered_runs(files: DataFrame, base: int) -> DataFrame:
@@ -75,9 +81,7 @@ def import_deliveries(spark: SparkSession, base_dir: str, root: str, files: Data
     stored = {name: store.read(name, before) for name in before.parts}
     files = read_table(spark, base_dir, "inventory_files") if files is None else files
     new = parsed_files(spark, files.join(store.read_added("deliveries").select("file_id"), "file_id", "left_anti"))
-    judged_path = f"{new_work_dir(spark, 'deliveries')}/judged"
-    judged_files(new).write.parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
+    judged = judged_files(new)
     if judged.isEmpty():
         return spark.createDataFrame([], DELIVERIES)
     ledger = stored.get("inventory_runs", read_table(spark, base_dir, "inventory_runs"))
@@ -106,11 +110,10 @@ def tables_after_all(spark: SparkSession, base_dir: str, files: DataFrame) -> di
     Applied one by one, the imports leave each server with its last record of the last import that reports it, and with
     that record's packages. So all of them are applied at once, numbered in order of arrival.
     """
-    good = files.where(F.col("records").isNotNull()).join(broken_rules(files), "file_id", "left_anti")
     earlier = read_table(spark, base_dir, "inventory_runs")
-    runs = numbered_runs(good.withColumn("server_count", F.size("records")),
+    runs = numbered_runs(judged_files(files).where("reason IS NULL"),
                          earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    records = exploded_records(good.select("file_id", "records").join(runs.select("file_id", "run_id", "clock"), "file_id")
+    records = exploded_records(files.select("file_id", "records").join(runs.select("file_id", "run_id", "clock"), "file_id")
                                .drop("file_id"))
     servers = servers_after(registry(spark, base_dir), records.select(*SERVER_COLUMNS_READ, "record_no", "run_id", "clock"),
                             runs.agg(F.max("run_id")).first()[0])
