@@ -22,6 +22,8 @@ from fleetlens.llm.vector_blocks import BLOCK_VECTORS, finite_vectors, in_blocks
 
 CELLS = 64
 READ_AT_ONCE = 64
+#: Queries whose bounds are computed together.
+BOUNDED_AT_ONCE = 128
 
 
 def approximation_file(blocks: DataFrame) -> DataFrame:
@@ -55,18 +57,29 @@ def best_products(row: dict, query_ids: np.ndarray, queries: np.ndarray, best: i
     component = np.arange(width)
     lower, upper = borders[cells, component], borders[cells + np.int64(1), component]
     found: list[tuple[np.ndarray, ...]] = []
-    for query_id, query in zip(query_ids, queries):
-        bounds = upper @ np.maximum(query, 0) + lower @ np.minimum(query, 0)
+    for k, (query_id, query) in enumerate(zip(query_ids, queries)):
+        if k % BOUNDED_AT_ONCE == 0:
+            together = queries[k:k + BOUNDED_AT_ONCE]
+            all_bounds = np.maximum(together, 0) @ upper.T + np.minimum(together, 0) @ lower.T
+        bounds = all_bounds[k % BOUNDED_AT_ONCE]
         bounds[ids == query_id] = -np.inf
-        order = np.argsort(-bounds)[:np.count_nonzero(ids != query_id)]
-        whole, scores, kth = query.astype(np.int64), np.zeros(0, np.int64), -np.inf
-        for at in range(0, len(order), READ_AT_ONCE):
-            if bounds[order[at]] < kth:
+        usable = np.count_nonzero(bounds > -np.inf)
+        first = np.argpartition(-bounds, min(READ_AT_ONCE, len(bounds)) - 1)[:min(READ_AT_ONCE, usable)]
+        whole = query.astype(np.int64)
+        order, scores, kth = first, exact[first] @ whole, -np.inf
+        if len(scores) >= best:
+            kth = np.partition(scores, -best)[-best]
+        bounds[first] = -np.inf
+        left = np.flatnonzero((bounds >= kth) & (bounds > -np.inf))
+        left = left[np.argsort(-bounds[left])]
+        for at in range(0, len(left), READ_AT_ONCE):
+            if bounds[left[at]] < kth:
                 break
-            scores = np.concatenate([scores, exact[order[at:at + READ_AT_ONCE]] @ whole])
+            order = np.concatenate([order, left[at:at + READ_AT_ONCE]])
+            scores = np.concatenate([scores, exact[left[at:at + READ_AT_ONCE]] @ whole])
             if len(scores) >= best:
                 kth = np.partition(scores, -best)[-best]
-        read = ids[order[:len(scores)]]
+        read = ids[order]
         top = np.lexsort((read, -scores))[:best]
         found.append((np.full(len(top), query_id), read[top], scores[top]))
     return tuple(np.concatenate(c) for c in zip(*found))

@@ -1,7 +1,9 @@
-"""Meet every block of vectors with every block of queries, one pair of blocks per task group.
+"""Meet every block of vectors with every block of queries, on all cores and in bounded memory.
 
-Vectors and queries are packed into rows of bounded size. Queries are dealt to all vector blocks, since each query
-must see all vectors; the results of a query are then merged from its best in each block.
+Vectors and queries are packed into rows of bounded size. Each query must see all vectors, so both are dealt over a
+grid: vector blocks over its columns, query blocks over its rows. A cell compares what meets there, and the results of
+a query are merged from its best in each block. The number of columns depends on the cluster and not on the data, so
+what is copied grows with the input and not with its square.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql.window import Window
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
+#: Columns of the grid at least, and query blocks that one cell holds in memory.
+GRID_COLUMNS = 32
+CELL_QUERY_BLOCKS = 64
 
 
 def finite_vectors(table: DataFrame) -> DataFrame:
@@ -48,10 +53,15 @@ def search_blocks(indexed: DataFrame, blocks: int, queries: DataFrame, search: C
     `indexed` has width, block and whatever `search(index_row, query_ids, query_vectors)` needs; that yields arrays of
     query ids, vector ids and scores. Ties go to the smaller vec_id.
     """
-    asked, _ = in_blocks(queries, BLOCK_QUERIES)
-    dealt = asked.select("width", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                         F.col("members").alias("queries"))
-    pairs = indexed.join(dealt, ["width", "block"])
+    asked, query_blocks = in_blocks(queries, BLOCK_QUERIES)
+    columns = min(blocks, max(GRID_COLUMNS, 2 * queries.sparkSession.sparkContext.defaultParallelism))
+    rows = 1 + query_blocks // CELL_QUERY_BLOCKS
+    placed = indexed.withColumns({"grid_column": F.col("block") % columns,
+                                  "grid_row": F.explode(F.sequence(F.lit(0), F.lit(rows - 1)))})
+    dealt = asked.select("width", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("grid_column"),
+                         (F.col("block") % rows).alias("grid_row"), F.col("members").alias("queries"))
+    # Spark takes the dealt queries for as small as they were before they were copied, and would broadcast them.
+    pairs = placed.join(dealt.hint("merge"), ["width", "grid_column", "grid_row"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

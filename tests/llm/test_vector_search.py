@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import exact_search, vector_blocks
 from fleetlens.llm.exact_search import top_products
 from fleetlens.llm.graph_search import nearest_neighbours
 
@@ -58,6 +59,23 @@ def test_graph_tells_near_copies_apart(spark, spread):
     assert hits >= 900
 
 
+@pytest.mark.parametrize("search", [top_products])
+def test_copied_queries_are_not_broadcast(spark, vectors, search):
+    usable = table(spark, vectors).where("vec_id < 9000")
+    found = search(usable, F.col("vec_id") % 50 == 0, 5)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_several_grid_rows_find_the_same(spark, vectors, monkeypatch):
+    usable = table(spark, vectors).where("vec_id < 9000")
+    want = sorted(map(tuple, top_products(usable, F.col("vec_id") % 50 == 0, 5).collect()))
+    for name, small in {"BLOCK_QUERIES": 7, "CELL_QUERY_BLOCKS": 2}.items():
+        monkeypatch.setattr(vector_blocks, name, small)
+    monkeypatch.setattr(exact_search, "BLOCK_VECTORS", 50)
+    assert sorted(map(tuple, top_products(usable, F.col("vec_id") % 50 == 0, 5).collect())) == want
+
+
 def test_few_or_no_vectors(spark, vectors):
     few = table(spark, vectors[:3])
     assert nearest_neighbours(few, F.col("vec_id") == 0, 10).count() == 2
