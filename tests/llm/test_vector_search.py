@@ -59,7 +59,7 @@ def test_graph_tells_near_copies_apart(spark, spread):
     assert hits >= 900
 
 
-@pytest.mark.parametrize("search", [top_products])
+@pytest.mark.parametrize("search", [top_products, nearest_neighbours])
 def test_copied_queries_are_not_broadcast(spark, vectors, search):
     usable = table(spark, vectors).where("vec_id < 9000")
     found = search(usable, F.col("vec_id") % 50 == 0, 5)
