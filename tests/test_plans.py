@@ -41,3 +41,13 @@ def test_history_of_a_few_days_reads_only_these(spark, small_dir, capsys):
     for recent in (inventory.fleet_trend(spark, small_dir), inventory.expire_history(spark, small_dir)):
         scans = [line for line in _plan(recent, capsys).splitlines() if line.startswith("PushedFilters")]
         assert scans and all("GreaterThanOrEqual(snapshot_date," in line for line in scans)
+
+
+def plan_of(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sweep_joins_no_table_of_package_ids(spark, small_dir):
+    joins = [line for line in plan_of(inventory.sweep_stale_rows(spark, small_dir)).splitlines() if "Join" in line]
+    assert joins and not any("id#" in line for line in joins)
