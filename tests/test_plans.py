@@ -1,7 +1,10 @@
 """Physical plans of the batch queries: no per-row Python, no Cartesian products, scans pruned."""
 
+import shutil
+
 import pytest
 
+from fleetlens.operators.records import distinct_records
 from fleetlens.plans import analytics, drift, inventory, merge_requests, relational
 
 QUERIES = [
@@ -51,3 +54,17 @@ def plan_of(df):
 def test_sweep_joins_no_table_of_package_ids(spark, small_dir):
     joins = [line for line in plan_of(inventory.sweep_stale_rows(spark, small_dir)).splitlines() if "Join" in line]
     assert joins and not any("id#" in line for line in joins)
+
+
+def test_records_of_files_delivered_once_are_not_shuffled(spark, small_dir, tmp_path):
+    folder = tmp_path / "fleet_snapshots.parquet"
+    folder.mkdir()
+    for part in range(spark.sparkContext.defaultParallelism):
+        shutil.copy(f"{small_dir}/fleet_snapshots.parquet", folder / f"part-{part}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")  # the table counts as large
+    try:
+        plan = plan_of(distinct_records(inventory.snapshots(spark, str(tmp_path))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan and "RoundRobin" not in plan
