@@ -12,15 +12,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import iso_instant, utc_date
+from fleetlens.llm.components import connected_components
+from fleetlens.llm.tables import settled
 from fleetlens.operators import merge_requests as mr
 from fleetlens.operators.records import latest_by, package_count, records_of_day, resolve_day, winning_records
 from fleetlens.plans.inventory import rollup_history, snapshots
 from fleetlens.plans.merge_requests import listing, lookups
-from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources import read_table
 
 # ---------------------------------------------------------------- missing servers
@@ -156,74 +157,58 @@ def _signatures(sets: DataFrame, hashes: int) -> DataFrame:
         F.min(F.xxhash64(F.lit(i), F.col("token"))).alias(f"h{i}") for i in range(hashes)])
 
 
-def similar_groups(sets: DataFrame, bands: int = 8, rows: int = 4, min_similarity: float = 0.8) -> DataFrame:
-    """Group servers (``server, token`` rows) whose token sets are nearly identical.
+def similar_groups(sets: DataFrame, bands: int = 20, rows: int = 6, min_similarity: float = 0.8) -> DataFrame:
+    """Group servers (``server, token`` rows) that nearly identical token sets link, directly or in a chain.
 
-    MinHash signatures are cut into ``bands`` bands of ``rows`` hashes; servers
-    sharing a band value are candidates. Groups are the connected components
-    of "shares a band bucket", found by propagating the smallest server key
-    through buckets, so pairs of servers are never listed. Each member's exact
-    Jaccard similarity to its group's representative (the smallest key) is
-    then computed from the sets. Members below ``min_similarity`` are grouped
-    anew among themselves, until every server is a representative or close to
-    one, so twins are found wherever they stand in a chain. Returns ``server, representative, similarity, group_size, tokens``
-    for groups of two or more.
+    Servers with equal sets count as one while links are sought, however many
+    there are. MinHash signatures are cut into ``bands`` bands of ``rows``
+    hashes, and sets sharing a band value are candidates: each is compared
+    with the first of its bucket, and those unlike it with all others there.
+    Links are exact Jaccard similarities of ``min_similarity`` or more; 0.2 %
+    of the pairs at exactly 0.8 share no bucket. Returns ``server,
+    representative, similarity, group_size, tokens`` for groups of two or
+    more; the representative is the smallest key, and ``similarity`` to it may
+    be lower in a chain.
     """
-    ensure_checkpoint_dir(spark_of(sets))
-    sets = sets.select("server", "token").distinct().persist()
-    sig = _signatures(sets, bands * rows)
-    buckets = sig.select("server", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("key"))
-        for b in range(bands)])).alias("bucket"))
-    buckets = buckets.select("server", F.col("bucket.band").alias("band"), F.col("bucket.key").alias("key")).persist()
-
-    sizes = sets.groupBy("server").agg(F.count(F.lit(1)).alias("n"))
-    kept, left = None, sig.select("server")
-    while not left.isEmpty():
-        members = _compared_with_representative(sets, sizes, _bucket_labels(left, buckets)).checkpoint()
-        close = members.where(F.col("similarity") >= min_similarity)
-        kept = close if kept is None else kept.unionByName(close)
-        left = members.where(F.col("similarity") < min_similarity).select("server")
-    if kept is None:
-        kept = _compared_with_representative(sets, sizes, sig.select("server", F.col("server").alias("label")))
+    servers = settled(sets.groupBy("server").agg(F.sort_array(F.collect_set("token")).alias("members")))
+    distinct = settled(servers.select("members").distinct().withColumn("node", F.monotonically_increasing_id()))
+    sig = _signatures(distinct.select(F.col("node").alias("server"), F.explode("members").alias("token")), bands * rows)
+    buckets = settled(sig.select(F.col("server").alias("node"), F.posexplode(F.array(*[
+        F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)])).alias("band", "key")))
+
+    firsts = buckets.groupBy("band", "key").agg(F.min("node").alias("first"), F.max("node").alias("last")) \
+        .where(F.col("first") < F.col("last")).drop("last")
+    placed = buckets.join(firsts, ["band", "key"]).where(F.col("node") != F.col("first"))
+    compared = settled(_with_similarity(placed.select(F.col("first").alias("a"), F.col("node").alias("b")), distinct))
+    unlike = placed.join(compared.where(F.col("similarity") < min_similarity),
+                         (F.col("first") == F.col("a")) & (F.col("node") == F.col("b"))).select("band", "key", "node")
+    others = unlike.join(buckets.withColumnRenamed("node", "other"), ["band", "key"]).where(
+        F.col("node") != F.col("other")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    links = compared.unionByName(_with_similarity(others, distinct)).where(F.col("similarity") >= min_similarity)
+
+    labelled = servers.join(distinct, "members").join(connected_components(links), "node", "left").select(
+        "server", "members", F.coalesce("component", "node").alias("label"))
     # Group sizes by aggregation (combined map-side), not a window: a clone group may be huge.
-    group_sizes = kept.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return kept.join(group_sizes, "label").where(F.col("group_size") > 1).select(
-        "server", F.col("label").alias("representative"), "similarity", "group_size", F.col("n").alias("tokens"))
-
-
-def _bucket_labels(servers: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``server, label``: the smallest of the ``servers`` reachable through shared buckets."""
-    buckets = buckets.join(servers, "server", "left_semi")
-    labels = servers.select("server", F.col("server").alias("label"))
-    while True:
-        bucket_min = buckets.join(labels, "server").groupBy("band", "key").agg(F.min("label").alias("bucket_label"))
-        proposed = buckets.join(bucket_min, ["band", "key"]).groupBy("server").agg(
-            F.min("bucket_label").alias("proposed"))
-        updated = labels.join(proposed, "server", "left").select(
-            "server", F.least("label", F.coalesce("proposed", "label")).alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "server").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-
-
-def _compared_with_representative(sets: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFrame:
-    """``server, label, n, similarity``: exact Jaccard similarity of each server to the one it is labelled with."""
-    rep_tokens = sets.join(labels.where(F.col("server") == F.col("label")).select("server"), "server") \
-        .select(F.col("server").alias("label"), "token")
-    shared = sets.join(labels, "server").join(rep_tokens, ["label", "token"]).groupBy("server").agg(
-        F.count(F.lit(1)).alias("shared"))
-    return (labels.join(sizes, "server")
-               .join(sizes.select(F.col("server").alias("label"), F.col("n").alias("rep_n")), "label")
-               .join(shared, "server", "left").na.fill(0, ["shared"])
-               .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("rep_n") - F.col("shared")))
-            .select("server", "label", "n", "similarity"))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    groups = labelled.groupBy("label").agg(F.min("server").alias("representative"), F.count(F.lit(1)).alias("group_size")) \
+        .where(F.col("group_size") > 1)
+    groups = groups.join(servers.select(F.col("server").alias("representative"), F.col("members").alias("first_members")),
+                         "representative")
+    return labelled.join(groups, "label").select(
+        "server", "representative", _jaccard("members", "first_members").alias("similarity"), "group_size",
+        F.size("members").cast("bigint").alias("tokens"))
+
+
+def _jaccard(a: str, b: str) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(a) + F.size(b) - shared)
+
+
+def _with_similarity(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``a, b, similarity``: exact Jaccard similarity of each different pair of nodes."""
+    left = distinct.select(F.col("node").alias("a"), F.col("members").alias("members_a"))
+    right = distinct.select(F.col("node").alias("b"), F.col("members").alias("members_b"))
+    return pairs.distinct().join(left, "a").join(right, "b").select(
+        "a", "b", _jaccard("members_a", "members_b").alias("similarity"))
 
 
 def similar_servers(spark: SparkSession, base_dir: str, day=None, min_similarity: float = 0.8) -> DataFrame:

@@ -47,6 +47,13 @@ def test_similar_groups_match_brute_force(spark):
     assert sims["b"] == 1.0 and abs(sims["c"] - 38 / 42) < 1e-12
 
 
+def test_a_chain_of_twins_is_one_group(spark):
+    chain = {"a": range(1, 11), "b": [*range(1, 10), 11], "c": [*range(1, 9), 11, 12], "z": range(50, 60)}
+    sets = spark.createDataFrame([(k, f"p{t}") for k, ts in chain.items() for t in ts], "server string, token string")
+    found = learning.similar_groups(sets).collect()
+    assert {(r.server, r.representative, r.group_size) for r in found} == {(k, "a", 3) for k in "abc"}
+
+
 def test_trend_forecast_recovers_an_exact_line(spark):
     start = dt.date(2026, 11, 1)
     rows = [("o1", start + dt.timedelta(days=i), 100.0 + 2.0 * i) for i in range(28)] + \
