@@ -14,8 +14,10 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetlens.llm.tables import numbered_within, read_documents, settled
+from fleetlens.session import new_work_dir
 
 SHARDS = 24
 #: Bytes that a row takes besides its text.
@@ -94,12 +96,19 @@ def plan_transfers(blocks: dict[tuple[int, int], tuple[int, int]], shards: int)
     return ranges
 
 
+def text_size() -> Column:
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
+
+
+def text_checksum() -> Column:
+    return F.crc32(F.coalesce("text", F.lit("")))
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFrame:
     """Per document: size, checksum, old shard, new shard and slot in it. The driver handles one row per block."""
     sized = settled(docs.select(
         "doc_id", F.coalesce(old_shard.cast("int"), F.lit(-1)).alias("old_shard"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+        text_size().alias("size"), text_checksum().alias("text_crc32"))
         .withColumn("size_class", F.length(F.bin("size")))
         .withColumn("source_block", F.col("old_shard") * 64 + F.col("size_class")))
     blocks = {(r["old_shard"], r["size_class"]): (r["rows"], r["bytes"]) for r in
@@ -118,19 +127,43 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS) -> DataFra
 def rewrite_shards(docs: DataFrame, placed: DataFrame, target_dir: str) -> list[int]:
     """Write the shards that gain or lose rows, one folder each under `target_dir`; returns their numbers.
 
-    `placed` is the materialised result of `reshard` for `docs`, whose ids must be unique. Unaffected shards keep
-    their files.
+    `placed` is the materialised result of `reshard` for `docs`. Rows that share id, size and checksum are told apart by
+    counting them. Unaffected shards keep their files. Every task writes its own file of a shard, in the order of slots, so
+    that texts are shuffled once and no shard has to pass through one task.
     """
     moved = placed.where(F.col("old_shard") != F.col("shard"))
     affected = sorted({r[0] for c in ("old_shard", "shard") for r in moved.select(c).distinct().collect() if r[0] >= 0})
-    rows = placed.where(F.col("shard").isin(affected)).select("doc_id", "shard", "slot")
-    (docs.join(rows, "doc_id").repartition("shard").sortWithinPartitions("shard", "slot").drop("slot")
-     .write.partitionBy("shard").parquet(target_dir))
+    keys = ["doc_id", "size", "text_crc32"]
+    known = docs.withColumns({"size": text_size(), "text_crc32": text_checksum()})
+    places = placed.where(F.col("shard").isin(affected)).select(*keys, "shard", "slot")
+    repeated = settled(placed.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+
+    def matched(rows: DataFrame, where: DataFrame, also: list[Column]) -> DataFrame:
+        return rows.alias("a").join(where.alias("b"), [*same, *also]).select(
+            *[F.col(f"a.{c}") for c in docs.columns], "b.shard", "b.slot")
+
+    def only(rows: DataFrame, how: str) -> DataFrame:
+        return rows.alias("a").join(repeated.alias("b"), same, how)
+
+    rows = matched(known, only(places, "left_anti"), [])
+    if not repeated.isEmpty():
+        copies = Window.partitionBy(*keys)
+        all_places = placed.select(*keys, "shard", "slot")
+        rows = rows.unionByName(matched(
+            only(known, "left_semi").withColumn("copy", F.row_number().over(copies.orderBy(F.lit(0)))),
+            only(all_places, "left_semi").withColumn("copy", F.row_number().over(copies.orderBy("shard", "slot"))),
+            [F.col("a.copy") == F.col("b.copy")]).where(F.col("shard").isin(affected)))
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target_dir)
     return affected
 
 
 def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New shard and slot of every document, starting from a layout that keeps each source in one shard."""
+    """Move all documents from a layout that keeps each source in one shard, and return each one's new place.
+
+    The files of the shards that change are written to a new folder of the session's shared working folder.
+    """
     docs = read_documents(spark, base_dir)
-    placed = reshard(docs, F.pmod(F.crc32("source"), F.lit(SOURCE_SHARDS)))
+    placed = settled(reshard(docs, F.pmod(F.crc32("source"), F.lit(SOURCE_SHARDS))))
+    rewrite_shards(docs, placed, new_work_dir(spark, "shards"))
     return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from fleetlens.llm import resharding
 from fleetlens.llm.resharding import min_cost_flow, plan_transfers, reshard, rewrite_shards
 
 
@@ -36,5 +37,18 @@ def test_rows_are_balanced_and_slots_gapless(make_docs, tmp_path):
     assert affected == [0, 1, 2, 3, 4] and written.count() == len(texts)
 
 
+def test_changed_shards_are_written_with_repeated_rows(spark, tmp_path, monkeypatch):
+    rows = [(k % 40 if k % 7 else None, f"text {k % 5}", None, "ab"[k % 2], 6) for k in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(resharding, "new_work_dir", lambda _, name: str(tmp_path / name))
+    placed = resharding.balanced_shards(spark, str(tmp_path)).collect()
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    places = {(r["shard"], r["slot"]): (r["doc_id"], r["text_crc32"]) for r in placed}
+    assert len(places) == 200
+    assert {(r["shard"], r["slot"]): (r["doc_id"], zlib.crc32(r["text"].encode())) for r in written} == places
+    assert Counter((r["doc_id"], r["text"], r["source"]) for r in written) == Counter((r[0], r[1], r[3]) for r in rows)
+
+
 def test_no_documents(make_docs):
     assert reshard(make_docs("x").limit(0), F.lit(0)).count() == 0
