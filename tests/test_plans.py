@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from fleetlens.operators.records import distinct_records
-from fleetlens.plans import analytics, drift, inventory, merge_requests, relational
+from fleetlens.plans import analytics, drift, inventory, merge_requests, relational, streams
 
 QUERIES = [
     inventory.package_drift_from_inventory, inventory.load_inventory_current, inventory.upsert_current_servers,
@@ -68,3 +68,9 @@ def test_records_of_files_delivered_once_are_not_shuffled(spark, small_dir, tmp_
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan and "RoundRobin" not in plan
+
+
+def test_replay_joins_no_table_of_package_ids(spark, small_dir):
+    replayed = streams.replay_load_outcomes(spark, small_dir)
+    joins = [line for line in plan_of(replayed).splitlines() if "Join" in line]
+    assert joins and not any(" [id#" in line or ", id#" in line for line in joins)
