@@ -10,15 +10,14 @@ Repeated ids are separate candidates, but never answer a query of their own id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_embeddings
-from fleetlens.llm.vector_blocks import BLOCK_VECTORS, finite_vectors, in_blocks, member_arrays, search_blocks
+from fleetlens.llm.vector_blocks import BLOCK_VECTORS, finite_vectors, search_blocks
 
 CELLS = 64
 READ_AT_ONCE = 64
@@ -26,35 +25,27 @@ READ_AT_ONCE = 64
 BOUNDED_AT_ONCE = 128
 
 
-def approximation_file(blocks: DataFrame) -> DataFrame:
-    """Add to every block its cell borders (per component, CELLS + 1 of them) and its vectors' cell numbers."""
+class ApproximationFile(NamedTuple):
+    """Ids and exact vectors of a block, cell borders (per component, CELLS + 1 of them) and the vectors' cell numbers."""
 
-    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for members in batch.column("members"):
-                ids, exact = member_arrays(members)
-                low, high = exact.min(0), exact.max(0)
-                borders = np.floor(low + (high - low) * np.arange(CELLS + 1)[:, None] / CELLS)
-                borders[-1] = high
-                cells = np.stack([np.searchsorted(b[1:-1], x, side="right") for b, x in zip(borders.T, exact.T)], 1)
-                rows.append((ids.tobytes(), exact.astype("<i8").tobytes(), borders.tobytes(),
-                             cells.astype(np.uint8).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("width"), batch.column("block"), *[pa.array(c, pa.binary()) for c in zip(*rows)]],
-                ["width", "block", "ids", "exact", "borders", "cells"])
+    ids: np.ndarray
+    exact: np.ndarray
+    borders: np.ndarray
+    cells: np.ndarray
 
-    return blocks.mapInArrow(quantise, "width int, block int, ids binary, exact binary, borders binary, cells binary")
 
+def approximation_file(ids: np.ndarray, exact: np.ndarray) -> ApproximationFile:
+    low, high = exact.min(0), exact.max(0)
+    borders = np.floor(low + (high - low) * np.arange(CELLS + 1)[:, None] / CELLS)
+    borders[-1] = high
+    cells = np.stack([np.searchsorted(b[1:-1], x, side="right") for b, x in zip(borders.T, exact.T)], 1)
+    return ApproximationFile(ids, exact.astype(np.int64), borders, cells.astype(np.uint8))
 
-def best_products(row: dict, query_ids: np.ndarray, queries: np.ndarray, best: int) -> tuple[np.ndarray, ...]:
+
+def best_products(block: ApproximationFile, query_ids: np.ndarray, queries: np.ndarray, best: int) -> tuple[np.ndarray, ...]:
     """The `best` largest inner products of each query with one block, whole ties included."""
-    ids = np.frombuffer(row["ids"].as_py(), np.int64)
-    width = queries.shape[1]
-    exact = np.frombuffer(row["exact"].as_py(), "<i8").reshape(-1, width)
-    borders = np.frombuffer(row["borders"].as_py()).reshape(-1, width)
-    cells = np.frombuffer(row["cells"].as_py(), np.uint8).reshape(-1, width)
-    component = np.arange(width)
+    ids, exact, borders, cells = block
+    component = np.arange(queries.shape[1])
     lower, upper = borders[cells, component], borders[cells + np.int64(1), component]
     found: list[tuple[np.ndarray, ...]] = []
     for k, (query_id, query) in enumerate(zip(query_ids, queries)):
@@ -88,9 +79,8 @@ def best_products(row: dict, query_ids: np.ndarray, queries: np.ndarray, best: i
 def top_products(table: DataFrame, is_query: Column, best: int) -> DataFrame:
     """For each row (vec_id, finite whole-number embedding) that `is_query` picks: its `best` highest-scoring others."""
     vectors = table.where(F.size("embedding") > 0)
-    blocks, count = in_blocks(vectors, BLOCK_VECTORS)
-    return search_blocks(approximation_file(blocks), count, vectors.where(is_query),
-                         lambda row, ids, queries: best_products(row, ids, queries, best), best, "long", F.desc)
+    return search_blocks(vectors, is_query, BLOCK_VECTORS, approximation_file,
+                         lambda block, ids, queries: best_products(block, ids, queries, best), best, "long", largest=True)
 
 
 def nearest_by_product(spark: SparkSession, base_dir: str) -> DataFrame:

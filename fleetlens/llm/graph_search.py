@@ -1,8 +1,9 @@
 """Approximate nearest neighbours with one navigable small-world graph per shard of vectors.
 
 Each shard's graph has layers: all vectors in the lowest, ever fewer above. A search descends from the top layer to the
-region of the query and then explores the lowest layer with a beam. Graphs are stored as flat neighbour arrays, one
-row per shard, and the nearest of all shards are merged. Equal vectors are one node with a list of ids.
+region of the query and then explores the lowest layer with a beam. Graphs are flat neighbour arrays. A task builds one
+shard's graph at a time and answers its queries from it, and the nearest of all shards are merged. Equal vectors are one
+node with a list of ids.
 
 Vectors that are null, empty, zero or hold null or non-finite components take no part. Repeated ids are separate
 candidates, but never answer a query of their own id. An empty table gives an empty result.
@@ -10,15 +11,14 @@ candidates, but never answer a query of their own id. An empty table gives an em
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_embeddings
-from fleetlens.llm.vector_blocks import finite_vectors, in_blocks, member_arrays, search_blocks
+from fleetlens.llm.vector_blocks import finite_vectors, search_blocks
 
 SHARD_VECTORS = 4096
 LINKS = 32
@@ -136,32 +136,27 @@ def descend(points: np.ndarray, links: np.ndarray, queries: np.ndarray, layer: i
     return beam_search(points[:inserted], links[layer], queries, nodes, beam)
 
 
-def shard_graphs(blocks: DataFrame) -> DataFrame:
-    """One row per shard: its distinct vectors, the ids of each, and the flat neighbour arrays."""
+class Shard(NamedTuple):
+    """Distinct vectors and their graph; node n stands for ids[starts[n]:starts[n + 1]]."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, members in enumerate(batch.column("members")):
-                ids, vectors = member_arrays(members)
-                distinct, node = np.unique(vectors, axis=0, return_inverse=True)
-                mixed = np.random.default_rng(len(distinct)).permutation(len(distinct))
-                number = np.argsort(mixed)[node.ravel()]
-                order = np.lexsort((ids, number))
-                starts = np.searchsorted(number[order], np.arange(len(distinct) + 1))
-                links = build_graph(distinct[mixed])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("width")[k:k + 1], batch.column("block")[k:k + 1],
-                     *[pa.array([x.tobytes()], pa.binary()) for x in (ids[order], starts, distinct[mixed], links)]],
-                    ["width", "block", "ids", "starts", "vectors", "links"])
+    ids: np.ndarray
+    starts: np.ndarray
+    vectors: np.ndarray
+    links: np.ndarray
 
-    return blocks.mapInArrow(build, "width int, block int, ids binary, starts binary, vectors binary, links binary")
 
+def shard_graph(ids: np.ndarray, vectors: np.ndarray) -> Shard:
+    distinct, node = np.unique(vectors, axis=0, return_inverse=True)
+    mixed = np.random.default_rng(len(distinct)).permutation(len(distinct))
+    number = np.argsort(mixed)[node.ravel()]
+    order = np.lexsort((ids, number))
+    starts = np.searchsorted(number[order], np.arange(len(distinct) + 1))
+    return Shard(ids[order], starts, distinct[mixed], build_graph(distinct[mixed]))
 
-def nearest_in_shard(row: dict, query_ids: np.ndarray, queries: np.ndarray, best: int) -> tuple[np.ndarray, ...]:
+
+def nearest_in_shard(shard: Shard, query_ids: np.ndarray, queries: np.ndarray, best: int) -> tuple[np.ndarray, ...]:
     """The `best` nearest ids that the shard's graph finds for each query, with exact distances."""
-    ids, starts = (np.frombuffer(row[c].as_py(), np.int64) for c in ("ids", "starts"))
-    vectors = np.frombuffer(row["vectors"].as_py()).reshape(-1, queries.shape[1])
-    links = np.frombuffer(row["links"].as_py(), np.int32).reshape(-1, len(vectors), LINKS)
+    ids, starts, vectors, links = shard
     found: list[tuple[np.ndarray, ...]] = []
     for at in range(0, len(queries), INSERTED_AT_ONCE):
         own = queries[at:at + INSERTED_AT_ONCE]
@@ -182,9 +177,8 @@ def nearest_in_shard(row: dict, query_ids: np.ndarray, queries: np.ndarray, best
 def nearest_neighbours(table: DataFrame, is_query: Column, best: int) -> DataFrame:
     """For each row of vec_id and embedding that `is_query` picks: its `best` nearest others by Euclidean distance."""
     vectors = finite_vectors(table).where(F.exists("embedding", lambda x: x != 0))
-    blocks, count = in_blocks(vectors, SHARD_VECTORS)
-    return search_blocks(shard_graphs(blocks), count, vectors.where(is_query),
-                         lambda row, ids, queries: nearest_in_shard(row, ids, queries, best), best, "double", F.asc)
+    return search_blocks(vectors, is_query, SHARD_VECTORS, shard_graph,
+                         lambda shard, ids, queries: nearest_in_shard(shard, ids, queries, best), best, "double", largest=False)
 
 
 def nearest_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:

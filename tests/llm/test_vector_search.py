@@ -81,3 +81,10 @@ def test_few_or_no_vectors(spark, vectors):
     assert nearest_neighbours(few, F.col("vec_id") == 0, 10).count() == 2
     assert top_products(few.where("vec_id < 2"), F.col("vec_id") == 0, 5).count() == 1
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0, 10).count() == 0
+
+
+@pytest.mark.parametrize("search", [top_products, nearest_neighbours])
+def test_no_row_holds_more_than_one_vector(spark, vectors, search):
+    # A row of a whole block would soon fill the batches that tasks exchange with Python, which hold 2 GB at most.
+    plan = search(table(spark, vectors).where("vec_id < 9000"), F.col("vec_id") % 50 == 0, 5)._jdf.queryExecution().toString()
+    assert "collect_list" not in plan and "binary" not in plan.lower() and "Join" not in plan
