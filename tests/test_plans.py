@@ -1,11 +1,13 @@
 """Physical plans of the batch queries: no per-row Python, no Cartesian products, scans pruned."""
 
+import datetime as dt
 import shutil
 
 import pytest
 
 from fleetlens.operators.records import distinct_records
 from fleetlens.plans import analytics, drift, inventory, merge_requests, relational, streams
+from fleetlens.schemas import INPUT_TABLES
 
 QUERIES = [
     inventory.package_drift_from_inventory, inventory.load_inventory_current, inventory.upsert_current_servers,
@@ -74,3 +76,21 @@ def test_replay_joins_no_table_of_package_ids(spark, small_dir):
     replayed = streams.replay_load_outcomes(spark, small_dir)
     joins = [line for line in plan_of(replayed).splitlines() if "Join" in line]
     assert joins and not any(" [id#" in line or ", id#" in line for line in joins)
+
+
+def test_version_spread_moves_records_and_not_package_ids(spark, small_dir):
+    moves = [line for line in plan_of(inventory.version_spread_over_time(spark, small_dir)).splitlines() if "Exchange" in line]
+    assert moves and not any(" id#" in line or "uuid#" in line for line in moves)
+
+
+def test_version_spread_of_equal_ids_and_several_versions(spark):
+    # Made-up servers: the first two records give one document id, the last server has a package in two versions.
+    package = lambda *key: (*key, None)
+    lists = {"a_b": [package("c", "1", "1", "x")], "a": [package("b_c", "1", "1", "x")],
+             None: [package("c", None, "1", "x")], "d": [package("c", v, "1", "x") for v in ("1", "2", "2")]}
+    schema = INPUT_TABLES["fleet_snapshots"]
+    rows = [{"source_file": "f", "record_no": k, "uuid": uuid, "extraPackages": packages, "snapshot_date": dt.date(2026, 11, 2),
+             "received_at": dt.datetime(2026, 11, 2)} for k, (uuid, packages) in enumerate(lists.items())]
+    delivered = spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema)
+    found = inventory.version_spread_over_time(spark, delivered).collect()
+    assert {tuple(r)[1:] for r in found} == {("b_c", 1, 1, 1), ("c", 3, 2, 1)}
