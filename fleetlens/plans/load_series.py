@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.install_time import install_time_utc
 from fleetlens.operators.records import (
-    CURRENT_COLUMNS, ENTRY_ORDER, distinct_records, latest_by, package_count, package_entries, with_doc_id,
+    CURRENT_COLUMNS, ENTRY_ORDER, distinct_records, latest_by, package_count, package_entries, records_by_id_start, with_doc_id,
 )
 from fleetlens.plans.inventory import snapshots
 from fleetlens.schemas import DOCUMENT_TABLES, ROLLUP_KEYS
@@ -26,6 +26,13 @@ def load_inventory_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         *[c for c in CURRENT_COLUMNS if c != "snapshot_date"])
 
 
+def _last_seen(rows: DataFrame, table: str) -> DataFrame:
+    """How many keys of each snapshot date were last ``seen`` on which earlier date."""
+    keys = rows.select("id_start", "key", "snapshot_date").distinct()
+    seen = F.lag("snapshot_date").over(Window.partitionBy("id_start", "key").orderBy("snapshot_date"))
+    return keys.withColumn("seen", seen).groupBy("snapshot_date", "seen").count().withColumn("table_name", F.lit(table))
+
+
 def load_inventory_runs(spark: SparkSession, base_dir: str, retention_days: int = 7) -> DataFrame:
     """Per load and table: rows written, rows of earlier loads removed, rows left and the oldest load among them.
 
@@ -41,11 +48,10 @@ def load_inventory_runs(spark: SparkSession, base_dir: str, retention_days: int
     # One row per snapshot date, so an ordered window over all of them is cheap.
     days = per_day.withColumn("previous", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
 
-    keys = records.where(F.col("uuid").isNotNull()).select(F.lit("servers").alias("table_name"), "snapshot_date", F.col("uuid").alias("key")) \
-        .unionByName(with_doc_id(package_entries(records, keep=["uuid", "snapshot_date"])).select(
-            F.lit("server_packages").alias("table_name"), "snapshot_date", F.col("id").alias("key"))).distinct()
-    seen_before = F.lag("snapshot_date").over(Window.partitionBy("table_name", "key").orderBy("snapshot_date"))
-    keyed = keys.withColumn("seen", seen_before).groupBy("table_name", "snapshot_date", "seen").count() \
+    placed = records_by_id_start(snapshots(spark, base_dir))  # copies of a record give no further keys
+    servers = placed.where(F.col("uuid").isNotNull()).withColumn("key", F.col("uuid"))
+    packages = with_doc_id(package_entries(placed, keep=["id_start", "uuid", "snapshot_date"])).withColumnRenamed("id", "key")
+    keyed = _last_seen(servers, "servers").unionByName(_last_seen(packages, "server_packages")) \
         .join(days.select("snapshot_date", "previous"), "snapshot_date").groupBy("table_name", "snapshot_date").agg(
             F.sum("count").alias("keys"), F.sum(F.when(F.col("seen") == F.col("previous"), F.col("count"))).alias("again"))
 

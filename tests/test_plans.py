@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from fleetlens.operators.records import distinct_records
-from fleetlens.plans import analytics, drift, inventory, merge_requests, relational, streams
+from fleetlens.plans import analytics, drift, inventory, load_series, merge_requests, relational, streams
 from fleetlens.schemas import INPUT_TABLES
 
 QUERIES = [
@@ -78,9 +78,10 @@ def test_replay_joins_no_table_of_package_ids(spark, small_dir):
     assert joins and not any(" [id#" in line or ", id#" in line for line in joins)
 
 
-def test_version_spread_moves_records_and_not_package_ids(spark, small_dir):
-    moves = [line for line in plan_of(inventory.version_spread_over_time(spark, small_dir)).splitlines() if "Exchange" in line]
-    assert moves and not any(" id#" in line or "uuid#" in line for line in moves)
+@pytest.mark.parametrize("query", [inventory.version_spread_over_time, load_series.load_inventory_runs])
+def test_records_are_moved_and_not_package_ids(spark, small_dir, query):
+    moves = [line for line in plan_of(query(spark, small_dir)).splitlines() if "Exchange" in line]
+    assert moves and not any(f" {key}#" in line for line in moves for key in ("id", "key", "uuid"))
 
 
 def test_version_spread_of_equal_ids_and_several_versions(spark):
