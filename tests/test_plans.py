@@ -72,6 +72,13 @@ def test_records_of_files_delivered_once_are_not_shuffled(spark, small_dir, tmp_
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan and "RoundRobin" not in plan
 
 
+def test_rollup_deals_package_names_over_tasks_before_it_counts_them(spark, small_dir):
+    steps = plan_of(inventory.expire_history(spark, small_dir)).split("Initial Plan")[0].splitlines()
+    dealt = [k for k, line in enumerate(steps) if "REBALANCE_PARTITIONS" in line]
+    exploded = [k for k, line in enumerate(steps) if "Generate posexplode" in line]
+    assert dealt and exploded and max(exploded) < min(dealt)  # a plan lists the last step first
+
+
 def test_replay_joins_no_table_of_package_ids(spark, small_dir):
     replayed = streams.replay_load_outcomes(spark, small_dir)
     joins = [line for line in plan_of(replayed).splitlines() if "Join" in line]
